@@ -324,13 +324,20 @@ OUTLIER_LABELS = ("Exceptional Outlier — Promote / Retain", "Low Outlier — I
 _W = "decimal(38,0)"
 
 
-def _isqrt(x: Column) -> Column:
-    """Exact integer square root of a non-negative integer decimal."""
-    s = F.floor(F.sqrt(x.cast("double"))).cast(_W)
+def _with_isqrt(df: DataFrame, x: str, out: str) -> DataFrame:
+    """``df`` plus ``out``, the exact integer square root of the integer decimal ``x``.
+
+    The double square root is within one of the answer for the magnitudes that occur
+    here; two correction passes make it exact. Each pass is its own projection so
+    the expression never nests copies of the one before (Spark keeps projections
+    whose non-trivial outputs are read more than once apart).
+    """
+    df = df.withColumn(out, F.floor(F.sqrt(F.col(x).cast("double"))).cast(_W))
+    s, xv = F.col(out), F.col(x)
     for _ in range(2):
-        s = F.when(s * s > x, s - 1).otherwise(s)
-        s = F.when((s + 1) * (s + 1) <= x, s + 1).otherwise(s)
-    return s
+        df = df.withColumn(out, F.when(s * s > xv, s - 1).otherwise(s).cast(_W))
+        df = df.withColumn(out, F.when((s + 1) * (s + 1) <= xv, s + 1).otherwise(s).cast(_W))
+    return df
 
 
 def department_outlier_stats(emp: DataFrame) -> DataFrame:
@@ -339,24 +346,29 @@ def department_outlier_stats(emp: DataFrame) -> DataFrame:
     ``_m4`` and ``_s4`` hold them as integers scaled by 10^4, rounded half away from
     zero from the exact values (the deviation via an exact integer square root).
     """
+    from staffwise.functions.rounding import floor_divide
+
     stats = department_rating_stats(emp.where(F.col(DEPT).isNotNull()))
     c = F.col("_rcnt").cast(_W)
     s = F.col("_rsum").cast(_W)
     q = F.col("_rsq").cast(_W)
-    m4 = exact_ratio(s, c, 0, scale=10_000).cast(_W)
     # sqrt(V) * 10^4 with V = (c*q - s^2) / c^2; round(sqrt(X) / c), X = (c*q - s^2) * 10^8.
-    x = (c * q - s * s) * F.lit(10**8).cast(_W)
-    t = _isqrt(x * 4)
-    from staffwise.functions.rounding import floor_divide
-
-    s4 = F.when(c > 0, floor_divide(t + c, c * 2))
+    stats = stats.select(
+        DEPT,
+        "_rcnt",
+        exact_ratio(s, c, 0, scale=10_000).cast(_W).alias("_m4"),
+        ((c * q - s * s) * F.lit(10**8).cast(_W) * 4).cast(_W).alias("_x4"),
+    )
+    stats = _with_isqrt(stats, "_x4", "_t")
+    c = F.col("_rcnt").cast(_W)
+    stats = stats.withColumn("_s4", F.when(c > 0, floor_divide(F.col("_t") + c, c * 2)).cast(_W))
     return stats.select(
         DEPT,
         "_rcnt",
-        m4.alias("_m4"),
-        s4.cast(_W).alias("_s4"),
-        (m4.cast("double") / 10_000).alias("dept_mean"),
-        (s4.cast("double") / 10_000).alias("dept_stddev"),
+        "_m4",
+        "_s4",
+        (F.col("_m4").cast("double") / 10_000).alias("dept_mean"),
+        (F.col("_s4").cast("double") / 10_000).alias("dept_stddev"),
     )
 
 
