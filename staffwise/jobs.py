@@ -16,8 +16,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffwise.plans import approximate, clean, dashboard, quality, reports, scorecards
+from staffwise.plans import approximate, clean, dashboard, load, quality, refresh, reports, scorecards
+from staffwise.session import fresh_path
 from staffwise.sources.raw import read_raw
+from staffwise.streaming import jobs as stream_jobs
 
 NAMESPACE = "hr"
 
@@ -316,3 +318,59 @@ def preview_employees(spark: SparkSession, source: str) -> DataFrame:
 def employee_validation_flags(spark: SparkSession, source: str) -> DataFrame:
     emp = clean.clean_employees(_raw(spark, source, "employees"), keep_raw_exit=True)
     return quality.employee_validation_flags(emp)
+
+
+# --- load and refresh ------------------------------------------------------
+
+
+def clean_employees(spark: SparkSession, source: str) -> DataFrame:
+    return load.clean_employees_table(spark, source, NAMESPACE)
+
+
+def clean_engagement(spark: SparkSession, source: str) -> DataFrame:
+    return load.clean_engagement_table(spark, source, NAMESPACE)
+
+
+def clean_training(spark: SparkSession, source: str) -> DataFrame:
+    return load.clean_training_table(spark, source, NAMESPACE)
+
+
+def clean_recruitment(spark: SparkSession, source: str) -> DataFrame:
+    return load.clean_recruitment_table(spark, source, NAMESPACE)
+
+
+def load_clean_tables(spark: SparkSession, source: str) -> DataFrame:
+    return load.load_clean_tables(spark, source, NAMESPACE)
+
+
+def build_report_tables(spark: SparkSession, source: str) -> DataFrame:
+    load.load_clean_tables(spark, source, NAMESPACE)
+    return refresh.build_report_tables(spark, NAMESPACE)
+
+
+def refresh_dashboard_datasets(spark: SparkSession, source: str) -> DataFrame:
+    load.load_clean_tables(spark, source, NAMESPACE)
+    return refresh.refresh_dashboard_datasets(spark, NAMESPACE)
+
+
+# --- streams ---------------------------------------------------------------
+
+
+def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
+    run = fresh_path(spark, "streams", name)
+    return f"{run}/output", f"{run}/checkpoint"
+
+
+def survey_stream_ingest(spark: SparkSession, source: str) -> DataFrame:
+    out, ckpt = _stream_folders(spark, "survey_stream_ingest")
+    return stream_jobs.survey_stream_ingest(spark, source, out, ckpt)
+
+
+def training_spend_stream(spark: SparkSession, source: str) -> DataFrame:
+    out, ckpt = _stream_folders(spark, "training_spend_stream")
+    return stream_jobs.training_spend_stream(spark, source, out, ckpt)
+
+
+def attrition_stream_by_department(spark: SparkSession, source: str) -> DataFrame:
+    out, ckpt = _stream_folders(spark, "attrition_stream_by_department")
+    return stream_jobs.attrition_stream_by_department(spark, source, out, ckpt)

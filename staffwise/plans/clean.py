@@ -122,7 +122,12 @@ def clean_employees(raw: DataFrame, keep_raw_exit: bool = False) -> DataFrame:
 
 def clean_engagement(raw: DataFrame) -> DataFrame:
     """The clean survey table; ``SurveyDate`` stays trimmed text."""
-    df = rename_columns(raw.distinct(), ENGAGEMENT_COLUMNS)
+    return engagement_columns(raw.distinct())
+
+
+def engagement_columns(rows: DataFrame) -> DataFrame:
+    """Rename and type already de-duplicated raw survey rows (a per-row projection)."""
+    df = rename_columns(rows, ENGAGEMENT_COLUMNS)
     return df.select(
         F.col("EmployeeID").cast("bigint").alias("EmployeeID"),
         F.trim(F.col("SurveyDate")).alias("SurveyDate"),
@@ -134,7 +139,12 @@ def clean_engagement(raw: DataFrame) -> DataFrame:
 
 def clean_training(raw: DataFrame) -> DataFrame:
     """The clean training table: folded type and outcome, parsed date, cost in cents."""
-    df = rename_columns(trim_strings(raw.distinct()), TRAINING_COLUMNS)
+    return training_columns(raw.distinct())
+
+
+def training_columns(rows: DataFrame) -> DataFrame:
+    """Trim, rename, fold and parse already de-duplicated raw sessions (per row)."""
+    df = rename_columns(trim_strings(rows), TRAINING_COLUMNS)
     return df.select(
         F.col("EmployeeID").cast("bigint").alias("EmployeeID"),
         parse_day_month_abbrev("TrainingDate", year_digits=(2,)).alias("TrainingDate"),

@@ -192,13 +192,22 @@ def top_performers(emp: DataFrame, min_percentile: float = 90, limit: int | None
 
 def attrition_by_department(emp: DataFrame) -> DataFrame:
     """Attrition per department, split into voluntary and for-cause terminations."""
-    agg = emp.groupBy(DEPT).agg(
+    return attrition_rates(attrition_counts(emp.groupBy(DEPT)))
+
+
+def attrition_counts(grouped) -> DataFrame:
+    """The additive attrition counts of each group of a ``groupBy``."""
+    return grouped.agg(
         F.count(F.lit(1)).alias("total_employees"),
         count_where(F.col("EmployeeStatus") == "Voluntarily Terminated").alias("vol_left"),
         count_where(F.col("EmployeeStatus") == "Terminated for Cause").alias("cause_left"),
         count_where(is_attrited()).alias("total_attrited"),
     )
-    return agg.select(
+
+
+def attrition_rates(counts: DataFrame) -> DataFrame:
+    """Per-department attrition report from per-department counts."""
+    return counts.select(
         DEPT,
         "total_employees",
         "vol_left",

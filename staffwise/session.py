@@ -41,8 +41,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared working folder, taken from ``spark.checkpoint.dir``.
 
     Checkpoints, stream progress and job scratch tables live below it. When the
-    session names none (a single-machine session, as in tests), a private folder
-    is created and set as the checkpoint folder.
+    session names none, a single-machine session (as in tests) gets a private
+    folder; a cluster session without one is an error, since a folder local to
+    one machine would not survive the loss of that machine.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -54,6 +55,8 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not (sc.master or "").startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
     local = tempfile.mkdtemp(prefix="staffwise-ckpt-")
     sc.setCheckpointDir(local)
     return (sc.getCheckpointDir() or local).rstrip("/")
