@@ -16,7 +16,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffwise.plans import approximate, clean, dashboard, load, quality, refresh, reports, scorecards
+from staffwise.plans import (
+    approximate,
+    attrition_model,
+    clean,
+    dashboard,
+    load,
+    quality,
+    refresh,
+    reports,
+    scorecards,
+)
 from staffwise.session import fresh_path
 from staffwise.sources.raw import read_raw
 from staffwise.streaming import jobs as stream_jobs
@@ -374,3 +384,10 @@ def training_spend_stream(spark: SparkSession, source: str) -> DataFrame:
 def attrition_stream_by_department(spark: SparkSession, source: str) -> DataFrame:
     out, ckpt = _stream_folders(spark, "attrition_stream_by_department")
     return stream_jobs.attrition_stream_by_department(spark, source, out, ckpt)
+
+
+# --- attrition model -------------------------------------------------------
+
+
+def attrition_classifier(spark: SparkSession, source: str) -> DataFrame:
+    return attrition_model.attrition_classifier(_emp(spark, source), _eng(spark, source), _trn(spark, source))
