@@ -326,8 +326,11 @@ def preview_employees(spark: SparkSession, source: str) -> DataFrame:
 
 
 def employee_validation_flags(spark: SparkSession, source: str) -> DataFrame:
+    """Write the flagged employee rows to the quarantine table and return them."""
     emp = clean.clean_employees(_raw(spark, source, "employees"), keep_raw_exit=True)
-    return quality.employee_validation_flags(emp)
+    flags = quality.employee_validation_flags(emp)
+    load.write_results(spark, {"employee_quarantine": flags}, NAMESPACE)
+    return load.clean_table(spark, NAMESPACE, "employee_quarantine", flags.columns)
 
 
 # --- load and refresh ------------------------------------------------------

@@ -117,6 +117,11 @@ def clean_tables(spark: SparkSession, namespace: str = NAMESPACE) -> dict[str, D
     return {t: read_table(spark, namespace, t).select(*order[t]) for t in RAW_TABLES}
 
 
+def clean_table(spark: SparkSession, namespace: str, name: str, columns) -> DataFrame:
+    """The current version of one table of ``namespace``, columns in the given order."""
+    return read_table(spark, namespace, name).select(*columns)
+
+
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return quality.table_row_counts(tables)
 
