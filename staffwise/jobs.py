@@ -29,6 +29,7 @@ from staffwise.plans import (
 )
 from staffwise.session import fresh_path
 from staffwise.sources.raw import read_raw
+from staffwise.sources.tables import preview_table
 from staffwise.streaming import jobs as stream_jobs
 
 NAMESPACE = "hr"
@@ -322,7 +323,7 @@ def category_variants(spark: SparkSession, source: str) -> DataFrame:
 def preview_employees(spark: SparkSession, source: str) -> DataFrame:
     cols = ["EmpID", "DepartmentType", "EmployeeStatus", "StartDate", "ExitDate", "DOB",
             "PerformanceScore", "CurrentEmployeeRating"]
-    return _emp(spark, source).select(*cols).orderBy("EmpID").limit(20)
+    return preview_table(_emp(spark, source), cols, n=20, order_by="EmpID")
 
 
 def employee_validation_flags(spark: SparkSession, source: str) -> DataFrame:

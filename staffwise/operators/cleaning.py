@@ -100,3 +100,47 @@ def fold_by_frequency(df: DataFrame, col: str, mapping: DataFrame | None = None)
     return out.withColumn(col, F.coalesce(F.col("__canon"), F.col("__raw"))).drop(
         "__raw", "__canon"
     )
+
+
+def fold_categories(df: DataFrame, col: str, domain: Iterable[str] | None = None) -> DataFrame:
+    """Make spellings of ``col`` that differ only in case, accents or trailing spaces one value.
+
+    With ``domain`` each value equal to a declared spelling ignoring case becomes
+    that spelling (a per-row expression). Without it each value becomes the most
+    frequent of its variants (:func:`fold_by_frequency`).
+    """
+    if domain is not None:
+        return df.withColumn(col, fold_to_domain(col, list(domain)))
+    return fold_by_frequency(df, col)
+
+
+def parse_dates(df: DataFrame, cols: Iterable[str], year_digits: tuple[int, ...] = (2, 4)) -> DataFrame:
+    """Replace ``d-Mon-yy`` / ``d-Mon-yyyy`` text columns by dates; bad text becomes NULL."""
+    from staffwise.functions.dates import parse_day_month_abbrev
+
+    return df.withColumns({c: parse_day_month_abbrev(c, year_digits) for c in cols})
+
+
+def parse_mixed_dates(df: DataFrame, cols: Iterable[str]) -> DataFrame:
+    """Replace day-first ``d/m/yyyy`` or ``d-m-yyyy`` text columns by dates; else NULL."""
+    from staffwise.functions.dates import parse_day_month_year
+
+    return df.withColumns({c: parse_day_month_year(c) for c in cols})
+
+
+def parse_optional_dates(df: DataFrame, cols: Iterable[str], year_digits: tuple[int, ...] = (2, 4)) -> DataFrame:
+    """As :func:`parse_dates`, but blank text first becomes NULL, meaning "no date"."""
+    cols = list(cols)
+    blanked = df.withColumns({c: F.nullif(F.trim(F.col(c)), F.lit("")) for c in cols})
+    return parse_dates(blanked, cols, year_digits)
+
+
+def enforce_lengths(df: DataFrame, limits: Mapping[str, int], flag: str = "too_long") -> DataFrame:
+    """Add boolean ``flag``: some column of ``limits`` holds a value longer than its width.
+
+    Rows are kept; a NULL value never violates its width.
+    """
+    cond = F.lit(False)
+    for c, width in limits.items():
+        cond = cond | F.coalesce(F.length(F.col(c)) > width, F.lit(False))
+    return df.withColumn(flag, cond)

@@ -100,3 +100,45 @@ def read_table(spark: SparkSession, namespace: str, name: str) -> DataFrame:
 
 def table_exists(spark: SparkSession, namespace: str, name: str) -> bool:
     return spark.catalog.tableExists(f"{_check(namespace)}.{_check(name)}")
+
+
+def write_clustered(
+    df: DataFrame,
+    namespace: str,
+    name: str,
+    partition_by: tuple[str, ...] = (),
+    bucket_by: tuple[str, ...] = (),
+    buckets: int = 0,
+    sort_by: tuple[str, ...] = (),
+    location: str | None = None,
+) -> str:
+    """Write ``df`` laid out for its common filters and joins (see :class:`Layout`)."""
+    layout = Layout(
+        partition_by=tuple(partition_by), bucket_by=tuple(bucket_by), buckets=buckets, sort_by=tuple(sort_by)
+    )
+    return replace_table(df, namespace, name, layout, location)
+
+
+def save_tables(
+    tables: dict[str, DataFrame],
+    namespace: str,
+    layouts: dict[str, Layout] | None = None,
+    location: str | None = None,
+) -> dict[str, str]:
+    """Write each DataFrame as ``namespace.<name>``; the version written per name."""
+    layouts = layouts or {}
+    return {n: replace_table(df, namespace, n, layouts.get(n), location) for n, df in tables.items()}
+
+
+def preview_table(df: DataFrame, cols=None, n: int | None = None, order_by=None) -> DataFrame:
+    """All or some columns of ``df``, optionally ordered, optionally only ``n`` rows.
+
+    With both ``order_by`` and ``n`` Spark plans a top-k (each task keeps its best
+    ``n`` rows), so a preview of a large table never sorts it whole.
+    """
+    out = df.select(*cols) if cols else df
+    if order_by is not None:
+        out = out.orderBy(*([order_by] if isinstance(order_by, str) else order_by))
+    if n is not None:
+        out = out.limit(n)
+    return out

@@ -129,3 +129,62 @@ def test_clean_training_keeps_orphans_and_rounds_cost(spark):
     assert got[1].TrainingProgramName == "Leadership"
     assert got[1].TrainingCost == Decimal("10.01")
     assert got[0].TrainingDate is None and got[0].TrainingCost is None
+
+
+def test_named_date_operators(spark):
+    from staffwise.operators.cleaning import parse_dates, parse_mixed_dates, parse_optional_dates
+
+    df = spark.createDataFrame(
+        [("20-Sep-19", "05/03/1990", "  "), ("bad", "5-3-1990", "1-Jan-20"), (None, "31/04/1990", None)],
+        "a string, b string, c string",
+    )
+    a = [r[0] for r in parse_dates(df, ["a"]).select("a").collect()]
+    b = [r[0] for r in parse_mixed_dates(df, ["b"]).select("b").collect()]
+    c = [r[0] for r in parse_optional_dates(df, ["c"]).select("c").collect()]
+    assert a == [dt.date(2019, 9, 20), None, None]
+    assert b == [dt.date(1990, 3, 5), dt.date(1990, 3, 5), None]
+    assert c == [None, dt.date(2020, 1, 1), None]
+
+
+def test_fold_categories_with_and_without_domain(spark):
+    from staffwise.operators.cleaning import fold_categories
+
+    df = spark.createDataFrame(
+        [(1, "active "), (2, "ACTIVE"), (3, "Sales"), (4, "sales"), (5, "Sales"), (6, None)],
+        "id int, v string",
+    )
+    by_domain = dict(fold_categories(df, "v", ["Active", "Sales"]).collect())
+    assert by_domain == {1: "Active", 2: "Active", 3: "Sales", 4: "Sales", 5: "Sales", 6: None}
+    by_freq = dict(fold_categories(df, "v").collect())
+    assert by_freq[4] == "Sales" and by_freq[3] == "Sales" and by_freq[6] is None
+
+
+def test_enforce_lengths_flags_without_dropping(spark):
+    from staffwise.operators.cleaning import enforce_lengths
+
+    df = spark.createDataFrame([("abc", "x"), ("abcdef", None), (None, "toolong")], "a string, b string")
+    got = [r.too_long for r in enforce_lengths(df, {"a": 5, "b": 3}).collect()]
+    assert got == [False, True, True]
+
+
+def test_preview_table_is_top_k(spark):
+    from staffwise.sources.tables import preview_table
+
+    df = spark.range(1000).select((999 - F.col("id")).alias("k"), F.lit("x").alias("other"))
+    out = preview_table(df, ["k"], n=3, order_by="k")
+    assert [r.k for r in out.collect()] == [0, 1, 2]
+    assert out.columns == ["k"]
+    assert "TakeOrderedAndProject" in out._jdf.queryExecution().executedPlan().toString()
+
+
+def test_write_clustered_and_save_tables(spark):
+    from staffwise.sources.tables import read_table, save_tables, write_clustered
+
+    df = spark.createDataFrame([(1, "A", 3), (2, "B", 1), (3, "A", 2)], "id int, dept string, r int")
+    write_clustered(df, "layout_test", "people", partition_by=("dept",), sort_by=("r",))
+    back = read_table(spark, "layout_test", "people").select("id", "dept", "r")
+    assert sorted(map(tuple, back.collect())) == [(1, "A", 3), (2, "B", 1), (3, "A", 2)]
+    assert "PartitionFilters: [isnotnull(dept" in back.where("dept = 'A'")._jdf.queryExecution().executedPlan().toString()
+    written = save_tables({"people_copy": df}, "layout_test")
+    assert set(written) == {"people_copy"}
+    assert read_table(spark, "layout_test", "people_copy").count() == 3
