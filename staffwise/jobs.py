@@ -177,6 +177,14 @@ def training_roi_by_program(spark: SparkSession, source: str) -> DataFrame:
     return scorecards.training_roi_by_program(_trn(spark, source))
 
 
+def survey_trend_by_month(spark: SparkSession, source: str) -> DataFrame:
+    return scorecards.survey_trend_by_month(_emp(spark, source), _eng(spark, source))
+
+
+def training_effect_on_rating(spark: SparkSession, source: str) -> DataFrame:
+    return scorecards.training_effect_on_rating(_emp(spark, source), _trn(spark, source))
+
+
 def applicant_contact_quality(spark: SparkSession, source: str) -> DataFrame:
     return scorecards.applicant_contact_quality(_raw(spark, source, "recruitment"))
 

@@ -1,7 +1,7 @@
 """Cleaning jobs: raw exports to the four typed, clean tables.
 
-Each job drops repeated raw rows, trims text, folds category spellings, parses
-text dates and projects the declared clean schema. Dates that do not parse
+Each job drops repeated raw rows (see :func:`distinct_rows`), trims text, folds
+category spellings, parses text dates and projects the declared clean schema. Dates that do not parse
 become NULL and the row is kept; the parse audit counts them.
 """
 
@@ -71,6 +71,18 @@ RECRUITMENT_COLUMNS = {
     "status": "Status",
 }
 
+# Exports whose rows are copies of each other whenever their key is equal. They
+# are de-duplicated on the key alone, so a job reads only the columns it uses and
+# the de-duplication shuffles on the key; other exports drop whole repeated rows.
+EXPORT_KEYS = {"employees": "emp_id", "recruitment": "applicant_id"}
+
+
+def distinct_rows(raw: DataFrame, table: str) -> DataFrame:
+    """``raw`` with repeated rows dropped (on the key for keyed exports)."""
+    key = EXPORT_KEYS.get(table)
+    return raw.dropDuplicates([key]) if key else raw.distinct()
+
+
 # Which clean date column comes from which parser, per table.
 DATE_COLUMNS = {
     "employees": ("StartDate", "ExitDate", "DOB"),
@@ -86,7 +98,8 @@ def department_spellings(raw_employees: DataFrame) -> DataFrame:
     trailing spaces) map to the spelling held by most rows, ties to the lowest in
     binary order.
     """
-    return canonical_spellings(spelling_frequencies(raw_employees.distinct(), "department_type"))
+    rows = distinct_rows(raw_employees, "employees")
+    return canonical_spellings(spelling_frequencies(rows, "department_type"))
 
 
 def clean_employees(raw: DataFrame, keep_raw_exit: bool = False) -> DataFrame:
@@ -95,7 +108,7 @@ def clean_employees(raw: DataFrame, keep_raw_exit: bool = False) -> DataFrame:
     With ``keep_raw_exit`` a trailing ``raw_exit_date`` column keeps the trimmed
     exit text, so validation can tell a blank exit date from an unparseable one.
     """
-    rows = raw.distinct()
+    rows = distinct_rows(raw, "employees")
     mapping = canonical_spellings(spelling_frequencies(rows, "department_type"))
     df = trim_strings(rows)
     df = rename_columns(df, EMPLOYEE_COLUMNS)
@@ -122,7 +135,7 @@ def clean_employees(raw: DataFrame, keep_raw_exit: bool = False) -> DataFrame:
 
 def clean_engagement(raw: DataFrame) -> DataFrame:
     """The clean survey table; ``SurveyDate`` stays trimmed text."""
-    return engagement_columns(raw.distinct())
+    return engagement_columns(distinct_rows(raw, "engagement"))
 
 
 def engagement_columns(rows: DataFrame) -> DataFrame:
@@ -139,7 +152,7 @@ def engagement_columns(rows: DataFrame) -> DataFrame:
 
 def clean_training(raw: DataFrame) -> DataFrame:
     """The clean training table: folded type and outcome, parsed date, cost in cents."""
-    return training_columns(raw.distinct())
+    return training_columns(distinct_rows(raw, "training"))
 
 
 def training_columns(rows: DataFrame) -> DataFrame:
@@ -158,7 +171,7 @@ def training_columns(rows: DataFrame) -> DataFrame:
 
 def clean_recruitment(raw: DataFrame) -> DataFrame:
     """The clean applicant table: junk phones nulled, dates parsed, zip kept as text."""
-    df = rename_columns(trim_strings(raw.distinct()), RECRUITMENT_COLUMNS)
+    df = rename_columns(trim_strings(distinct_rows(raw, "recruitment")), RECRUITMENT_COLUMNS)
     return df.select(
         F.col("ApplicantID").cast("bigint").alias("ApplicantID"),
         parse_day_month_abbrev("ApplicationDate", year_digits=(2,)).alias("ApplicationDate"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from staffwise.functions.vocabulary import COLUMN_WIDTHS, EMPLOYEE_STATUSES, TRAINING_OUTCOMES, TRAINING_TYPES
 from staffwise.operators.cleaning import fold_to_domain
-from staffwise.plans.clean import DATE_COLUMNS, department_spellings
+from staffwise.plans.clean import DATE_COLUMNS, department_spellings, distinct_rows
 
 DEPT = "DepartmentType"
 
@@ -126,8 +126,8 @@ def length_violations(clean: Mapping[str, DataFrame], widths=COLUMN_WIDTHS) -> D
 
 def category_variants(raw_emp: DataFrame, raw_trn: DataFrame) -> DataFrame:
     """Raw spellings of each categorical value and the category each folds into."""
-    emp_rows = raw_emp.distinct()
-    trn_rows = raw_trn.distinct()
+    emp_rows = distinct_rows(raw_emp, "employees")
+    trn_rows = distinct_rows(raw_trn, "training")
 
     def counted(rows: DataFrame, raw_col: str) -> DataFrame:
         return rows.where(F.col(raw_col).isNotNull()).groupBy(F.col(raw_col).alias("raw_value")).agg(

@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staffwise.functions.dates import parse_day_month_year
+from staffwise.functions.dates import first_of_month, parse_day_month_year
 from staffwise.functions.rounding import cents, exact_ratio, percent
-from staffwise.functions.vocabulary import count_where, is_successful
+from staffwise.functions.vocabulary import count_where, is_attrited, is_successful
+from staffwise.plans.clean import distinct_rows
 from staffwise.plans.reports import (
     DEFAULT_AS_OF,
     _z_columns,
@@ -164,7 +165,7 @@ def applicant_contact_quality(raw_rec: DataFrame) -> DataFrame:
     Works on distinct raw applicant rows, so junk is counted before cleaning
     replaces it with NULL.
     """
-    rows = raw_rec.distinct()
+    rows = distinct_rows(raw_rec, "recruitment")
     agg = rows.groupBy(F.trim(F.col("education_level")).alias("EducationLevel")).agg(
         F.count(F.lit(1)).alias("applicants"),
         count_where(F.col("phone_number").contains("#")).alias("junk_phones"),
@@ -174,3 +175,68 @@ def applicant_contact_quality(raw_rec: DataFrame) -> DataFrame:
         ),
     )
     return agg.orderBy(F.col("applicants").desc(), F.col("EducationLevel").asc_nulls_first())
+
+
+def survey_trend_by_month(emp: DataFrame, eng: DataFrame) -> DataFrame:
+    """Respondents, responses and mean scores per department and survey month.
+
+    Survey dates are day-first text; a date that does not parse gives a NULL
+    month, kept as its own row. Responses are first reduced to one row per
+    employee and month (partial aggregation), so a prolific respondent is one row
+    when the responses meet the employee table. Responses of unknown employees
+    have no department and are left out, as in the other survey reports.
+    """
+    month = first_of_month(parse_day_month_year("SurveyDate"))
+    per_emp = eng.groupBy(F.col("EmployeeID").alias("EmpID"), month.alias("survey_month")).agg(
+        F.count(F.lit(1)).alias("responses"),
+        F.sum("EngagementScore").alias("eng_sum"),
+        F.count("EngagementScore").alias("eng_cnt"),
+        F.sum("SatisfactionScore").alias("sat_sum"),
+        F.count("SatisfactionScore").alias("sat_cnt"),
+        F.sum("WorkLifeBalanceScore").alias("wlb_sum"),
+        F.count("WorkLifeBalanceScore").alias("wlb_cnt"),
+    )
+    joined = emp.select("EmpID", DEPT).join(per_emp, "EmpID")
+    agg = joined.groupBy(DEPT, "survey_month").agg(
+        F.count(F.lit(1)).alias("respondents"),
+        F.sum("responses").cast("bigint").alias("responses"),
+        *[F.sum(c).alias(c) for c in ("eng_sum", "eng_cnt", "sat_sum", "sat_cnt", "wlb_sum", "wlb_cnt")],
+    )
+    return agg.select(
+        DEPT,
+        "survey_month",
+        "respondents",
+        "responses",
+        exact_ratio("eng_sum", "eng_cnt", 2).alias("avg_engagement"),
+        exact_ratio("sat_sum", "sat_cnt", 2).alias("avg_satisfaction"),
+        exact_ratio("wlb_sum", "wlb_cnt", 2).alias("avg_wlb"),
+    ).orderBy(F.col(DEPT).asc_nulls_first(), F.col("survey_month").asc_nulls_first())
+
+
+def training_effect_on_rating(emp: DataFrame, trn: DataFrame) -> DataFrame:
+    """Trained versus untrained employees per department: rating and attrition.
+
+    An employee is trained with at least one recorded session. Sessions are
+    reduced to one row per employee before the join, so heavy trainees neither
+    skew the join nor count twice.
+    """
+    trained_ids = trn.groupBy(F.col("EmployeeID").alias("EmpID")).agg(
+        F.count(F.lit(1)).alias("sessions")
+    )
+    joined = emp.select("EmpID", DEPT, RATING, "EmployeeStatus").join(trained_ids, "EmpID", "left")
+    agg = joined.groupBy(DEPT, F.col("sessions").isNotNull().alias("trained")).agg(
+        F.count(F.lit(1)).alias("employees"),
+        F.sum(RATING).alias("_rating_sum"),
+        F.count(RATING).alias("_rating_cnt"),
+        count_where(is_attrited()).alias("attrited"),
+        F.coalesce(F.sum("sessions"), F.lit(0)).cast("bigint").alias("sessions"),
+    )
+    return agg.select(
+        DEPT,
+        "trained",
+        "employees",
+        "sessions",
+        exact_ratio("_rating_sum", "_rating_cnt", 2).alias("avg_rating"),
+        "attrited",
+        percent("attrited", "employees", 1).alias("attrition_rate_pct"),
+    ).orderBy(F.col(DEPT).asc_nulls_first(), F.col("trained").desc())
