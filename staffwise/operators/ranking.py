@@ -135,12 +135,17 @@ def _bucket_count(n: int, rows_per_bucket: int) -> int:
     return max(1, min(100_000, math.ceil(4 * n / max(1, rows_per_bucket))))
 
 
-def _quantile_splits(df: DataFrame, col: str, k: int) -> list[float]:
-    """Approximate ``k``-quantile boundaries of a numeric column (driver gets ``k`` values)."""
+def _quantile_splits(df: DataFrame, cols: Sequence[str], k: int) -> list[list[float]]:
+    """Approximate ``k``-quantile boundaries of numeric columns, all in one pass.
+
+    NULLs are ignored; the driver receives ``k - 1`` values per column.
+    """
     if k <= 1:
-        return []
+        return [[] for _ in cols]
     probs = [i / k for i in range(1, k)]
-    return df.select(F.col(col).cast("double").alias(col)).approxQuantile(col, probs, 1.0 / (4 * k))
+    names = [f"_q{i}" for i in range(len(cols))]
+    numeric = df.select(*[F.col(c).cast("double").alias(n) for c, n in zip(cols, names)])
+    return numeric.approxQuantile(names, probs, 1.0 / (4 * k))
 
 
 def _range_bucket(value: Column, splits: list[float], out: str, df: DataFrame) -> DataFrame:
@@ -176,12 +181,12 @@ def attach_positions(
     """
     n = df.count()
     k = _bucket_count(n, rows_per_bucket)
-    value_splits = _quantile_splits(df.where(F.col(order_col).isNotNull()), order_col, k)
+    value_splits, id_splits = _quantile_splits(df, [order_col, tie_col], k)
     # Values that span several quantiles are hot: each gets its own bucket, cut
     # further by ranges of the tie-break id. NULL is treated as one more value.
     hot = sorted({v for a, v in zip(value_splits, value_splits[1:]) if a == v})
     edges = sorted(set(value_splits) | {math.nextafter(h, math.inf) for h in hot})
-    id_splits = sorted(set(_quantile_splits(df, tie_col, k)))
+    id_splits = sorted(set(id_splits))
     hot_lookup = [float(h) for h in hot]
 
     v = F.col(order_col)
