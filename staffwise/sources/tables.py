@@ -66,6 +66,11 @@ def replace_table(
     ensure_namespace(spark, ns, location)
     version = f"{nm}__v{time.strftime('%Y%m%d%H%M%S')}_{uuid.uuid4().hex[:8]}"
     layout = layout or Layout()
+    df = _rebalanced(df, layout)
+    if layout.sort_by and not layout.bucket_by:
+        # Partition columns first: the writer needs rows grouped by them, and a
+        # sort that already provides it keeps the rating order inside each file.
+        df = df.sortWithinPartitions(*layout.partition_by, *layout.sort_by)
     writer = df.write.format("parquet").mode("errorifexists")
     for k, v in layout.options.items():
         writer = writer.option(k, v)
@@ -75,22 +80,22 @@ def replace_table(
         writer = writer.bucketBy(layout.buckets or 8, *layout.bucket_by)
         if layout.sort_by:
             writer = writer.sortBy(*layout.sort_by)
-    elif layout.sort_by:
-        df_sorted = df.sortWithinPartitions(*layout.sort_by)
-        writer = _rebind(writer, df_sorted, layout)
     writer.saveAsTable(f"{ns}.{version}")
     spark.sql(f"CREATE OR REPLACE VIEW {ns}.{nm} AS SELECT * FROM {ns}.{version}")
     return f"{ns}.{version}"
 
 
-def _rebind(writer, df: DataFrame, layout: Layout):
-    """A writer like ``writer`` but over ``df`` (used to add a within-file sort)."""
-    w = df.write.format("parquet").mode("errorifexists")
-    for k, v in layout.options.items():
-        w = w.option(k, v)
-    if layout.partition_by:
-        w = w.partitionBy(*layout.partition_by)
-    return w
+def _rebalanced(df: DataFrame, layout: Layout) -> DataFrame:
+    """``df`` shuffled so each folder or bucket is written by few tasks.
+
+    Without it every task writes one file per folder or bucket it holds rows of,
+    which on a large input means millions of small files. The rebalance hint lets
+    adaptive execution split a folder or bucket holding a large share of the rows
+    into several tasks of the advisory size and merge small ones, so files stay
+    near that size whatever the skew.
+    """
+    cols = layout.bucket_by or layout.partition_by
+    return df.hint("rebalance", *cols) if cols else df
 
 
 def read_table(spark: SparkSession, namespace: str, name: str) -> DataFrame:
