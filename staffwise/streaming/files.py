@@ -35,14 +35,16 @@ def read_export_stream(
     return reader.parquet(export_pattern(landing, table))
 
 
-def distinct_raw_rows(stream: DataFrame) -> DataFrame:
-    """Drop rows equal in every column to one seen before, in this or an earlier file.
-
-    The state keeps one entry per distinct row seen; it lives in the checkpoint's
-    state store (RocksDB, spilling to disk), so it grows with the distinct rows
-    without bounding them and survives restarts.
+def distinct_raw_rows(stream: DataFrame, key: str | None = None) -> DataFrame:
+    """Drop rows seen before, in this or an earlier file.
+
+    With ``key`` (for exports whose rows are copies whenever the key is equal) a
+    row is a repeat when its key was seen, and the state holds only keys;
+    otherwise a repeat equals an earlier row in every column. The state lives in
+    the checkpoint's state store (RocksDB, spilling to disk), so it grows with the
+    distinct keys or rows without bounding them and survives restarts.
     """
-    return stream.dropDuplicates()
+    return stream.dropDuplicates([key]) if key else stream.dropDuplicates()
 
 
 def append_to_files(df: DataFrame, output: str, checkpoint: str, once: bool = True) -> StreamingQuery:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from staffwise.functions.dates import first_of_month, parse_day_month_abbrev
 from staffwise.functions.vocabulary import EMPLOYEE_STATUSES, count_where, is_successful
 from staffwise.operators.cleaning import canonical_spellings, fold_to_domain
-from staffwise.plans.clean import engagement_columns, training_columns
+from staffwise.plans.clean import EXPORT_KEYS, engagement_columns, training_columns
 from staffwise.plans.reports import attrition_counts, attrition_rates
 from staffwise.streaming.files import (
     append_to_files,
@@ -98,7 +98,7 @@ def attrition_stream_by_department(
     spark: SparkSession, landing: str, output: str, checkpoint: str, once: bool = True
 ):
     """Keep department attrition counts up to date as employee exports arrive."""
-    rows = distinct_raw_rows(read_export_stream(spark, landing, "employees"))
+    rows = distinct_raw_rows(read_export_stream(spark, landing, "employees"), EXPORT_KEYS["employees"])
     query = write_snapshots(_department_spelling_counts(rows), output, checkpoint, once)
     if not once:
         return query
