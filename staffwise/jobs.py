@@ -185,6 +185,10 @@ def training_effect_on_rating(spark: SparkSession, source: str) -> DataFrame:
     return scorecards.training_effect_on_rating(_emp(spark, source), _trn(spark, source))
 
 
+def tenure_cohort_attrition(spark: SparkSession, source: str) -> DataFrame:
+    return scorecards.tenure_cohort_attrition(_emp(spark, source))
+
+
 def applicant_contact_quality(spark: SparkSession, source: str) -> DataFrame:
     return scorecards.applicant_contact_quality(_raw(spark, source, "recruitment"))
 

@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staffwise.functions.dates import first_of_month, parse_day_month_year
+from staffwise.functions.dates import completed_years, first_of_month, parse_day_month_year
 from staffwise.functions.rounding import cents, exact_ratio, percent
 from staffwise.functions.vocabulary import count_where, is_attrited, is_successful
 from staffwise.plans.clean import distinct_rows
 from staffwise.plans.reports import (
     DEFAULT_AS_OF,
+    _as_of,
     _z_columns,
     department_outlier_stats,
     flight_risk,
@@ -240,3 +241,36 @@ def training_effect_on_rating(emp: DataFrame, trn: DataFrame) -> DataFrame:
         "attrited",
         percent("attrited", "employees", 1).alias("attrition_rate_pct"),
     ).orderBy(F.col(DEPT).asc_nulls_first(), F.col("trained").desc())
+
+
+def tenure_cohort_attrition(emp: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Attrition per start-year cohort, and how early in tenure the leavers left.
+
+    Tenure is in completed years from the start date to the exit date, or to
+    ``as_of`` for employees without one; it is NULL for a start after that end.
+    ``early_leavers`` are attrited employees whose tenure at exit is under two
+    years. A start date that did not parse gives a NULL cohort, kept as a row.
+    """
+    end = F.coalesce(F.col("ExitDate"), _as_of(as_of))
+    years = F.when(F.col("StartDate") <= end, completed_years("StartDate", end))
+    rows = emp.select(
+        F.year("StartDate").alias("start_year"),
+        years.alias("_years"),
+        is_attrited().alias("_attrited"),
+    )
+    agg = rows.groupBy("start_year").agg(
+        F.count(F.lit(1)).alias("employees"),
+        count_where(F.col("_attrited")).alias("attrited"),
+        count_where(F.col("_attrited") & (F.col("_years") < 2)).alias("early_leavers"),
+        F.sum("_years").alias("_ysum"),
+        F.count("_years").alias("_ycnt"),
+    )
+    return agg.select(
+        "start_year",
+        "employees",
+        "attrited",
+        percent("attrited", "employees", 1).alias("attrition_rate_pct"),
+        "early_leavers",
+        percent("early_leavers", "attrited", 1).alias("early_leaver_pct"),
+        exact_ratio("_ysum", "_ycnt", 2).alias("avg_tenure_years"),
+    ).orderBy(F.col("start_year").asc_nulls_first())
