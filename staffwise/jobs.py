@@ -189,6 +189,10 @@ def tenure_cohort_attrition(spark: SparkSession, source: str) -> DataFrame:
     return scorecards.tenure_cohort_attrition(_emp(spark, source))
 
 
+def applicant_pipeline_by_job_title(spark: SparkSession, source: str) -> DataFrame:
+    return scorecards.applicant_pipeline_by_job_title(_rec(spark, source))
+
+
 def applicant_contact_quality(spark: SparkSession, source: str) -> DataFrame:
     return scorecards.applicant_contact_quality(_raw(spark, source, "recruitment"))
 

@@ -274,3 +274,32 @@ def tenure_cohort_attrition(emp: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
         percent("early_leavers", "attrited", 1).alias("early_leaver_pct"),
         exact_ratio("_ysum", "_ycnt", 2).alias("avg_tenure_years"),
     ).orderBy(F.col("start_year").asc_nulls_first())
+
+
+def applicant_pipeline_by_job_title(rec: DataFrame) -> DataFrame:
+    """Applicants at each hiring stage per job title and education level.
+
+    Stage names are compared ignoring case. A title with many applicants and few
+    offers is a role that is hard to fill.
+    """
+    status = F.lower(F.col("Status"))
+    agg = rec.groupBy("JobTitle", "EducationLevel").agg(
+        F.count(F.lit(1)).alias("applicants"),
+        count_where(status == "applied").alias("applied"),
+        count_where(status == "in review").alias("in_review"),
+        count_where(status == "interviewing").alias("interviewing"),
+        count_where(status == "offered").alias("offered"),
+        count_where(status == "rejected").alias("rejected"),
+    )
+    return agg.select(
+        "JobTitle",
+        "EducationLevel",
+        "applicants",
+        "applied",
+        "in_review",
+        "interviewing",
+        "offered",
+        "rejected",
+        percent("offered", "applicants", 1).alias("offer_rate_pct"),
+        percent("rejected", "applicants", 1).alias("rejection_rate_pct"),
+    ).orderBy(F.col("JobTitle").asc_nulls_first(), F.col("EducationLevel").asc_nulls_first())
