@@ -16,6 +16,8 @@ Two sinks are used:
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -81,10 +83,18 @@ def write_snapshots(totals: DataFrame, output: str, checkpoint: str, once: bool
 
 
 def latest_snapshot(spark: SparkSession, output: str) -> DataFrame:
-    """The rows of the newest batch written by :func:`write_snapshots`."""
+    """The rows of the newest batch written by :func:`write_snapshots`.
+
+    The newest batch id comes from the folder listing (file names only), and the
+    filter on the batch column prunes the read to that one folder, so older
+    snapshots are never scanned.
+    """
     snaps = spark.read.parquet(output)
-    newest = snaps.agg(F.max(BATCH_COLUMN).alias("_newest"))
-    return snaps.join(newest, F.col(BATCH_COLUMN) == F.col("_newest")).drop(BATCH_COLUMN, "_newest")
+    found = (re.search(rf"/{BATCH_COLUMN}=(\d+)/", f) for f in snaps.inputFiles())
+    batches = [int(m.group(1)) for m in found if m]
+    if not batches:
+        return snaps.drop(BATCH_COLUMN)
+    return snaps.where(F.col(BATCH_COLUMN) == max(batches)).drop(BATCH_COLUMN)
 
 
 def run_to_end(query: StreamingQuery) -> None:
