@@ -188,3 +188,37 @@ def test_write_clustered_and_save_tables(spark):
     written = save_tables({"people_copy": df}, "layout_test")
     assert set(written) == {"people_copy"}
     assert read_table(spark, "layout_test", "people_copy").count() == 3
+
+
+@pytest.mark.parametrize("descending, nulls_last", [(False, False), (True, True), (False, True)])
+def test_rank_from_bucket_offsets_matches_window(spark, descending, nulls_last):
+    # Many distinct values plus two hot ones holding over half the rows, and NULLs,
+    # cut into buckets far smaller than the data so hot values span several buckets.
+    rows = []
+    for i in range(1, 1201):
+        if i % 13 == 0:
+            v = None
+        elif i % 2 == 0:
+            v = 500.0
+        elif i % 5 == 0:
+            v = 42.5
+        else:
+            v = float((i * 37) % 997)
+        rows.append((i, v))
+    df = spark.createDataFrame(rows, "id bigint, v double")
+    got = attach_positions(
+        df, [], "v", "id", descending=descending, nulls_last=nulls_last, rows_per_bucket=60, with_before=True
+    ).select("id", "_pos", "_before")
+    order = F.col("v")
+    if descending:
+        order = order.desc_nulls_last() if nulls_last else order.desc_nulls_first()
+    else:
+        order = order.asc_nulls_last() if nulls_last else order.asc_nulls_first()
+    w_rank = Window.orderBy(order)
+    w_pos = Window.orderBy(order, F.col("id"))
+    want = df.select(
+        "id",
+        F.row_number().over(w_pos).alias("_pos"),
+        (F.rank().over(w_rank) - 1).alias("_before"),
+    )
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
