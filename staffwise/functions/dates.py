@@ -24,7 +24,10 @@ _MON_PATTERNS = {
     (2,): r"^\s*(\d{1,2})-([A-Za-z]{3})-(\d{2})\s*$",
     (4,): r"^\s*(\d{1,2})-([A-Za-z]{3})-(\d{4})\s*$",
 }
-_DMY_PATTERN = r"^\s*(\d{1,2})([/-])(\d{1,2})([/-])(\d{4})\s*$"
+# One separator kind: the second separator must repeat the first.
+_DMY_PATTERN = r"^\s*(\d{1,2})([/-])(\d{1,2})\2(\d{4})\s*$"
+# The whitespace ``\s`` matches, stripped before a validated value is split.
+_SPACE = " \t\n\u000b\f\r"
 
 
 def _col(c) -> Column:
@@ -48,26 +51,26 @@ def parse_day_month_abbrev(text, year_digits: tuple[int, ...] = (2, 4)) -> Colum
     """
     pattern = _MON_PATTERNS[tuple(sorted(year_digits))]
     s = _col(text)
-    ok = s.rlike(pattern)
-    day = F.regexp_extract(s, pattern, 1)
-    mon = F.regexp_extract(s, pattern, 2)
-    year = expand_year(F.regexp_extract(s, pattern, 3))
+    # One regular-expression test validates the shape; the parts then come from a
+    # plain split, which is much cheaper than one extraction per part.
+    parts = F.split(F.btrim(s, F.lit(_SPACE)), "-")
+    day, mon = F.try_element_at(parts, F.lit(1)), F.try_element_at(parts, F.lit(2))
+    year = expand_year(F.try_element_at(parts, F.lit(3)))
     parsed = F.try_to_date(F.concat_ws("-", day, mon, year), "d-MMM-yyyy")
-    return F.when(ok, parsed)
+    return F.when(s.rlike(pattern), parsed)
 
 
 def parse_day_month_year(text) -> Column:
     """Date from ``d/m/yyyy`` or ``d-m-yyyy`` text; NULL when it does not parse."""
     s = _col(text)
-    same_sep = F.regexp_extract(s, _DMY_PATTERN, 2) == F.regexp_extract(s, _DMY_PATTERN, 4)
-    ok = s.rlike(_DMY_PATTERN) & same_sep
+    parts = F.split(F.btrim(s, F.lit(_SPACE)), "[/-]")
     iso = F.format_string(
         "%s-%s-%s",
-        F.regexp_extract(s, _DMY_PATTERN, 5),
-        F.lpad(F.regexp_extract(s, _DMY_PATTERN, 3), 2, "0"),
-        F.lpad(F.regexp_extract(s, _DMY_PATTERN, 1), 2, "0"),
+        F.try_element_at(parts, F.lit(3)),
+        F.lpad(F.try_element_at(parts, F.lit(2)), 2, "0"),
+        F.lpad(F.try_element_at(parts, F.lit(1)), 2, "0"),
     )
-    return F.when(ok, F.try_to_date(iso, "yyyy-MM-dd"))
+    return F.when(s.rlike(_DMY_PATTERN), F.try_to_date(iso, "yyyy-MM-dd"))
 
 
 def completed_years(start, as_of) -> Column:
