@@ -30,8 +30,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows a single sort task should hold at most, on average.
-ROWS_PER_BUCKET = 2_000_000
+# Ordered buckets per shuffle partition of the session. The shuffle width is sized
+# to the data (partitions that fit in executor memory), so buckets scale with it
+# and need no count of the input.
+BUCKETS_PER_PARTITION = 4
+MAX_BUCKETS = 100_000
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"):
@@ -132,7 +135,12 @@ def cume_dist_from_histogram() -> Column:
 
 
 def _bucket_count(n: int, rows_per_bucket: int) -> int:
-    return max(1, min(100_000, math.ceil(4 * n / max(1, rows_per_bucket))))
+    return max(1, min(MAX_BUCKETS, math.ceil(4 * n / max(1, rows_per_bucket))))
+
+
+def _default_bucket_count(df: DataFrame) -> int:
+    width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(1, min(MAX_BUCKETS, BUCKETS_PER_PARTITION * width))
 
 
 def _quantile_splits(df: DataFrame, cols: Sequence[str], k: int) -> list[list[float]]:
@@ -168,7 +176,7 @@ def attach_positions(
     tie_col: str,
     descending: bool = False,
     nulls_last: bool = False,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    rows_per_bucket: int | None = None,
     with_before: bool = False,
 ) -> DataFrame:
     """``df`` with ``_pos`` (1-based row position in its group) and ``_n`` (group size).
@@ -178,9 +186,15 @@ def attach_positions(
     ``with_before`` it also adds ``_before``, the number of rows of the group whose
     value comes strictly before the row's value, which gives rank and percent rank
     for values with too many distinct levels for a histogram.
+
+    The order is cut into ``BUCKETS_PER_PARTITION`` buckets per shuffle partition
+    of the session, found in one sketch pass; with ``rows_per_bucket`` the buckets
+    hold about that many rows instead, at the price of counting the input first.
     """
-    n = df.count()
-    k = _bucket_count(n, rows_per_bucket)
+    if rows_per_bucket is None:
+        k = _default_bucket_count(df)
+    else:
+        k = _bucket_count(df.count(), rows_per_bucket)
     value_splits, id_splits = _quantile_splits(df, [order_col, tie_col], k)
     # Values that span several quantiles are hot: each gets its own bucket, cut
     # further by ranges of the tie-break id. NULL is treated as one more value.
