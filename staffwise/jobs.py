@@ -193,6 +193,10 @@ def applicant_pipeline_by_job_title(spark: SparkSession, source: str) -> DataFra
     return scorecards.applicant_pipeline_by_job_title(_rec(spark, source))
 
 
+def attrition_by_engagement_level(spark: SparkSession, source: str) -> DataFrame:
+    return scorecards.attrition_by_engagement_level(_emp(spark, source), _eng(spark, source))
+
+
 def applicant_contact_quality(spark: SparkSession, source: str) -> DataFrame:
     return scorecards.applicant_contact_quality(_raw(spark, source, "recruitment"))
 

@@ -303,3 +303,29 @@ def applicant_pipeline_by_job_title(rec: DataFrame) -> DataFrame:
         percent("offered", "applicants", 1).alias("offer_rate_pct"),
         percent("rejected", "applicants", 1).alias("rejection_rate_pct"),
     ).orderBy(F.col("JobTitle").asc_nulls_first(), F.col("EducationLevel").asc_nulls_first())
+
+
+def attrition_by_engagement_level(emp: DataFrame, eng: DataFrame) -> DataFrame:
+    """Attrition per engagement level: does low engagement go with leaving?
+
+    An employee's level is their mean engagement score over all their survey
+    responses, rounded half away from zero to a whole score; employees without a
+    scored response have a NULL level, kept as its own row. Responses are reduced
+    to one row per employee before the join.
+    """
+    level = exact_ratio("eng_sum", "eng_cnt", 0).cast("int")
+    per_emp = survey_totals(eng).select("EmpID", level.alias("engagement_level"))
+    joined = emp.select("EmpID", "EmployeeStatus", RATING).join(per_emp, "EmpID", "left")
+    agg = joined.groupBy("engagement_level").agg(
+        F.count(F.lit(1)).alias("employees"),
+        count_where(is_attrited()).alias("attrited"),
+        F.sum(RATING).alias("_rating_sum"),
+        F.count(RATING).alias("_rating_cnt"),
+    )
+    return agg.select(
+        "engagement_level",
+        "employees",
+        "attrited",
+        percent("attrited", "employees", 1).alias("attrition_rate_pct"),
+        exact_ratio("_rating_sum", "_rating_cnt", 2).alias("avg_rating"),
+    ).orderBy(F.col("engagement_level").asc_nulls_first())
