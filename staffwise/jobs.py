@@ -197,6 +197,10 @@ def attrition_by_engagement_level(spark: SparkSession, source: str) -> DataFrame
     return scorecards.attrition_by_engagement_level(_emp(spark, source), _eng(spark, source))
 
 
+def attrition_by_age_band(spark: SparkSession, source: str) -> DataFrame:
+    return scorecards.attrition_by_age_band(_emp(spark, source))
+
+
 def applicant_contact_quality(spark: SparkSession, source: str) -> DataFrame:
     return scorecards.applicant_contact_quality(_raw(spark, source, "recruitment"))
 

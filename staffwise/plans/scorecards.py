@@ -329,3 +329,50 @@ def attrition_by_engagement_level(emp: DataFrame, eng: DataFrame) -> DataFrame:
         percent("attrited", "employees", 1).alias("attrition_rate_pct"),
         exact_ratio("_rating_sum", "_rating_cnt", 2).alias("avg_rating"),
     ).orderBy(F.col("engagement_level").asc_nulls_first())
+
+
+# Age bands for the attrition-by-age report: label and lowest age, youngest first.
+AGE_BANDS = [("under 25", 0), ("25-34", 25), ("35-44", 35), ("45-54", 45), ("55 and over", 55)]
+
+
+def attrition_by_age_band(emp: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Attrition, tenure and rating per age band: do leavers cluster at some ages?
+
+    Age is in completed years from the birth date to the exit date, or to
+    ``as_of`` for employees without one, so a leaver is counted at the age they
+    left. A birth date that is missing, did not parse or lies after that end gives
+    a NULL band, kept as its own row. Tenure is measured the same way from the
+    start date. All measures are sums and counts, so the grouping combines
+    partial aggregates before its five-row shuffle.
+    """
+    end = F.coalesce(F.col("ExitDate"), _as_of(as_of))
+    age = F.when(F.col("DOB") <= end, completed_years("DOB", end))
+    band = None
+    start = None
+    for label, lowest in reversed(AGE_BANDS):
+        band = F.when(age >= lowest, F.lit(label)) if band is None else band.when(age >= lowest, label)
+        start = F.when(age >= lowest, F.lit(lowest)) if start is None else start.when(age >= lowest, lowest)
+    tenure = F.when(F.col("StartDate") <= end, completed_years("StartDate", end))
+    rows = emp.select(
+        band.alias("age_band"),
+        start.alias("_band_start"),
+        is_attrited().alias("_attrited"),
+        tenure.alias("_years"),
+        F.col(RATING).alias("_rating"),
+    )
+    agg = rows.groupBy("age_band", "_band_start").agg(
+        F.count(F.lit(1)).alias("employees"),
+        count_where(F.col("_attrited")).alias("attrited"),
+        F.sum("_years").alias("_ysum"),
+        F.count("_years").alias("_ycnt"),
+        F.sum("_rating").alias("_rsum"),
+        F.count("_rating").alias("_rcnt"),
+    )
+    return agg.orderBy(F.col("_band_start").asc_nulls_first()).select(
+        "age_band",
+        "employees",
+        "attrited",
+        percent("attrited", "employees", 1).alias("attrition_rate_pct"),
+        exact_ratio("_ysum", "_ycnt", 2).alias("avg_tenure_years"),
+        exact_ratio("_rsum", "_rcnt", 2).alias("avg_rating"),
+    )
