@@ -201,6 +201,10 @@ def attrition_by_age_band(spark: SparkSession, source: str) -> DataFrame:
     return scorecards.attrition_by_age_band(_emp(spark, source))
 
 
+def training_spend_by_year(spark: SparkSession, source: str) -> DataFrame:
+    return scorecards.training_spend_by_year(_trn(spark, source))
+
+
 def applicant_contact_quality(spark: SparkSession, source: str) -> DataFrame:
     return scorecards.applicant_contact_quality(_raw(spark, source, "recruitment"))
 

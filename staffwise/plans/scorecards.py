@@ -376,3 +376,33 @@ def attrition_by_age_band(emp: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
         exact_ratio("_ysum", "_ycnt", 2).alias("avg_tenure_years"),
         exact_ratio("_rsum", "_rcnt", 2).alias("avg_rating"),
     )
+
+
+def training_spend_by_year(trn: DataFrame) -> DataFrame:
+    """Training volume, spend and success per year and session type.
+
+    Shows how training spend and its success rate move over the years, split
+    into internal and external sessions. A session date that did not parse gives
+    a NULL year, kept as its own row. ``trainees`` counts distinct employees;
+    spend figures are exact cents sums, rounded once at the end. Every measure
+    is combined map-side before the shuffle on year and type, so the employee
+    that carries a large share of all sessions adds no hot task.
+    """
+    agg = trn.groupBy(F.year("TrainingDate").alias("training_year"), "TrainingType").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_distinct("EmployeeID").alias("trainees"),
+        count_where(is_successful()).alias("_ok"),
+        F.sum(cents("TrainingCost")).alias("_cents"),
+        F.count("TrainingCost").alias("_cost_cnt"),
+        F.sum("TrainingDurationDays").alias("training_days"),
+    )
+    return agg.select(
+        "training_year",
+        "TrainingType",
+        "sessions",
+        "trainees",
+        "training_days",
+        exact_ratio("_cents", F.lit(100), 2).alias("total_cost"),
+        exact_ratio("_cents", F.col("_cost_cnt") * 100, 2).alias("avg_cost_per_session"),
+        percent("_ok", "sessions", 1).alias("success_rate_pct"),
+    ).orderBy(F.col("training_year").asc_nulls_first(), F.col("TrainingType").asc_nulls_first())
