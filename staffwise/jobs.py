@@ -205,6 +205,10 @@ def training_spend_by_year(spark: SparkSession, source: str) -> DataFrame:
     return scorecards.training_spend_by_year(_trn(spark, source))
 
 
+def exits_by_year(spark: SparkSession, source: str) -> DataFrame:
+    return scorecards.exits_by_year(_emp(spark, source))
+
+
 def applicant_contact_quality(spark: SparkSession, source: str) -> DataFrame:
     return scorecards.applicant_contact_quality(_raw(spark, source, "recruitment"))
 

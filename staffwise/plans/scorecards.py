@@ -406,3 +406,45 @@ def training_spend_by_year(trn: DataFrame) -> DataFrame:
         exact_ratio("_cents", F.col("_cost_cnt") * 100, 2).alias("avg_cost_per_session"),
         percent("_ok", "sessions", 1).alias("success_rate_pct"),
     ).orderBy(F.col("training_year").asc_nulls_first(), F.col("TrainingType").asc_nulls_first())
+
+
+def exits_by_year(emp: DataFrame) -> DataFrame:
+    """Leavers per exit year and department, split by kind of exit.
+
+    Leavers are employees whose status names a termination of any kind;
+    ``voluntary`` and ``for_cause`` count the two named kinds (compared ignoring
+    case), and the rest of the leavers are plain terminations. Tenure at exit is
+    in completed years from the start date, NULL when a date is missing or the
+    start lies after the exit. A leaver without a parsed exit date gives a NULL
+    year, kept as its own row.
+    """
+    status = F.lower(F.col("EmployeeStatus"))
+    years = F.when(F.col("StartDate") <= F.col("ExitDate"), completed_years("StartDate", "ExitDate"))
+    leavers = emp.where(is_attrited()).select(
+        F.year("ExitDate").alias("exit_year"),
+        DEPT,
+        (status == "voluntarily terminated").alias("_voluntary"),
+        (status == "terminated for cause").alias("_for_cause"),
+        years.alias("_years"),
+        F.col(RATING).alias("_rating"),
+    )
+    agg = leavers.groupBy("exit_year", DEPT).agg(
+        F.count(F.lit(1)).alias("leavers"),
+        count_where(F.col("_voluntary")).alias("voluntary"),
+        count_where(F.col("_for_cause")).alias("for_cause"),
+        F.sum("_years").alias("_ysum"),
+        F.count("_years").alias("_ycnt"),
+        F.sum("_rating").alias("_rsum"),
+        F.count("_rating").alias("_rcnt"),
+    )
+    return agg.select(
+        "exit_year",
+        DEPT,
+        "leavers",
+        "voluntary",
+        "for_cause",
+        (F.col("leavers") - F.col("voluntary") - F.col("for_cause")).alias("other_terminated"),
+        percent("voluntary", "leavers", 1).alias("voluntary_pct"),
+        exact_ratio("_ysum", "_ycnt", 2).alias("avg_tenure_at_exit"),
+        exact_ratio("_rsum", "_rcnt", 2).alias("avg_rating"),
+    ).orderBy(F.col("exit_year").asc_nulls_first(), F.col(DEPT).asc_nulls_first())
