@@ -209,6 +209,10 @@ def exits_by_year(spark: SparkSession, source: str) -> DataFrame:
     return scorecards.exits_by_year(_emp(spark, source))
 
 
+def applicant_salary_by_experience(spark: SparkSession, source: str) -> DataFrame:
+    return scorecards.applicant_salary_by_experience(_rec(spark, source))
+
+
 def applicant_contact_quality(spark: SparkSession, source: str) -> DataFrame:
     return scorecards.applicant_contact_quality(_raw(spark, source, "recruitment"))
 

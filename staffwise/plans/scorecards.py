@@ -448,3 +448,50 @@ def exits_by_year(emp: DataFrame) -> DataFrame:
         exact_ratio("_ysum", "_ycnt", 2).alias("avg_tenure_at_exit"),
         exact_ratio("_rsum", "_rcnt", 2).alias("avg_rating"),
     ).orderBy(F.col("exit_year").asc_nulls_first(), F.col(DEPT).asc_nulls_first())
+
+
+# Experience bands for applicants: label and fewest years, least experienced first.
+EXPERIENCE_BANDS = [("0-2 years", 0), ("3-5 years", 3), ("6-10 years", 6), ("11-15 years", 11), ("16+ years", 16)]
+
+
+def applicant_salary_by_experience(rec: DataFrame) -> DataFrame:
+    """Desired salary and offer rate per experience band and education level.
+
+    Shows what applicants ask for as experience grows, and whether the more
+    experienced are offered more often. Applicants without a stated experience
+    (or a negative one) form a NULL band, kept as a row. The mean salary is an
+    exact cents sum over the applicants that state one, rounded once.
+    """
+    years = F.col("YearsOfExperience")
+    band = None
+    start = None
+    for label, fewest in reversed(EXPERIENCE_BANDS):
+        band = F.when(years >= fewest, F.lit(label)) if band is None else band.when(years >= fewest, label)
+        start = F.when(years >= fewest, F.lit(fewest)) if start is None else start.when(years >= fewest, fewest)
+    rows = rec.select(
+        band.alias("experience_band"),
+        start.alias("_band_start"),
+        "EducationLevel",
+        F.col("DesiredSalary").alias("_salary"),
+        (F.lower(F.col("Status")) == "offered").alias("_offered"),
+    )
+    agg = rows.groupBy("experience_band", "_band_start", "EducationLevel").agg(
+        F.count(F.lit(1)).alias("applicants"),
+        F.sum(cents("_salary")).alias("_cents"),
+        F.count("_salary").alias("_salary_cnt"),
+        F.min("_salary").alias("_min"),
+        F.max("_salary").alias("_max"),
+        count_where(F.col("_offered")).alias("offered"),
+    )
+    return agg.orderBy(
+        F.col("_band_start").asc_nulls_first(), F.col("EducationLevel").asc_nulls_first()
+    ).select(
+        "experience_band",
+        "EducationLevel",
+        "applicants",
+        exact_ratio("_cents", F.col("_salary_cnt") * 100, 2).alias("avg_desired_salary"),
+        F.col("_min").cast("double").alias("min_desired_salary"),
+        F.col("_max").cast("double").alias("max_desired_salary"),
+        "offered",
+        percent("offered", "applicants", 1).alias("offer_rate_pct"),
+    )
