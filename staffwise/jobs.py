@@ -213,6 +213,10 @@ def applicant_salary_by_experience(spark: SparkSession, source: str) -> DataFram
     return scorecards.applicant_salary_by_experience(_rec(spark, source))
 
 
+def gender_gap_by_department(spark: SparkSession, source: str) -> DataFrame:
+    return scorecards.gender_gap_by_department(_emp(spark, source))
+
+
 def applicant_contact_quality(spark: SparkSession, source: str) -> DataFrame:
     return scorecards.applicant_contact_quality(_raw(spark, source, "recruitment"))
 

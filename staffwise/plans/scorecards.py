@@ -495,3 +495,36 @@ def applicant_salary_by_experience(rec: DataFrame) -> DataFrame:
         "offered",
         percent("offered", "applicants", 1).alias("offer_rate_pct"),
     )
+
+
+def gender_gap_by_department(emp: DataFrame) -> DataFrame:
+    """Headcount, mean rating and attrition of women and men per department.
+
+    ``rating_gap`` is the women's mean rating minus the men's, from the exact
+    means, rounded once; NULL when either group has no rating. Gender codes are
+    compared ignoring case; other or missing codes count in neither group.
+    """
+    g = F.lower(F.col("GenderCode"))
+    rated = F.col(RATING).isNotNull()
+    parts = []
+    for code, tag in (("female", "f"), ("male", "m")):
+        is_g = g == code
+        parts += [
+            count_where(is_g).alias(f"_{tag}_n"),
+            count_where(is_g & is_attrited()).alias(f"_{tag}_left"),
+            F.sum(F.when(is_g, F.col(RATING))).alias(f"_{tag}_rsum"),
+            count_where(is_g & rated).alias(f"_{tag}_rcnt"),
+        ]
+    agg = emp.groupBy(DEPT).agg(*parts)
+    gap_num = F.col("_f_rsum") * F.col("_m_rcnt") - F.col("_m_rsum") * F.col("_f_rcnt")
+    gap_den = F.col("_f_rcnt") * F.col("_m_rcnt")
+    return agg.select(
+        DEPT,
+        F.col("_f_n").alias("women"),
+        F.col("_m_n").alias("men"),
+        exact_ratio("_f_rsum", "_f_rcnt", 2).alias("women_avg_rating"),
+        exact_ratio("_m_rsum", "_m_rcnt", 2).alias("men_avg_rating"),
+        exact_ratio(gap_num, gap_den, 2).alias("rating_gap"),
+        percent("_f_left", "_f_n", 1).alias("women_attrition_pct"),
+        percent("_m_left", "_m_n", 1).alias("men_attrition_pct"),
+    ).orderBy(F.col(DEPT).asc_nulls_first())
