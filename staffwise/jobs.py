@@ -217,6 +217,10 @@ def gender_gap_by_department(spark: SparkSession, source: str) -> DataFrame:
     return scorecards.gender_gap_by_department(_emp(spark, source))
 
 
+def applications_by_month(spark: SparkSession, source: str) -> DataFrame:
+    return scorecards.applications_by_month(_rec(spark, source))
+
+
 def applicant_contact_quality(spark: SparkSession, source: str) -> DataFrame:
     return scorecards.applicant_contact_quality(_raw(spark, source, "recruitment"))
 

@@ -528,3 +528,31 @@ def gender_gap_by_department(emp: DataFrame) -> DataFrame:
         percent("_f_left", "_f_n", 1).alias("women_attrition_pct"),
         percent("_m_left", "_m_n", 1).alias("men_attrition_pct"),
     ).orderBy(F.col(DEPT).asc_nulls_first())
+
+
+def applications_by_month(rec: DataFrame) -> DataFrame:
+    """Applications per month, with where they stand and what applicants ask for.
+
+    ``open`` counts applications still in the pipeline (applied, in review or
+    interviewing); stage names are compared ignoring case. An application date
+    that did not parse gives a NULL month, kept as its own row. The mean desired
+    salary is an exact cents sum, rounded once.
+    """
+    status = F.lower(F.col("Status"))
+    agg = rec.groupBy(first_of_month("ApplicationDate").alias("application_month")).agg(
+        F.count(F.lit(1)).alias("applications"),
+        count_where(status.isin("applied", "in review", "interviewing")).alias("open"),
+        count_where(status == "offered").alias("offered"),
+        count_where(status == "rejected").alias("rejected"),
+        F.sum(cents("DesiredSalary")).alias("_cents"),
+        F.count("DesiredSalary").alias("_salary_cnt"),
+    )
+    return agg.select(
+        "application_month",
+        "applications",
+        "open",
+        "offered",
+        "rejected",
+        percent("offered", "applications", 1).alias("offer_rate_pct"),
+        exact_ratio("_cents", F.col("_salary_cnt") * 100, 2).alias("avg_desired_salary"),
+    ).orderBy(F.col("application_month").asc_nulls_first())
