@@ -221,6 +221,10 @@ def applications_by_month(spark: SparkSession, source: str) -> DataFrame:
     return scorecards.applications_by_month(_rec(spark, source))
 
 
+def headcount_by_year(spark: SparkSession, source: str) -> DataFrame:
+    return scorecards.headcount_by_year(_emp(spark, source))
+
+
 def applicant_contact_quality(spark: SparkSession, source: str) -> DataFrame:
     return scorecards.applicant_contact_quality(_raw(spark, source, "recruitment"))
 

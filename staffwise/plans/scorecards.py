@@ -6,7 +6,7 @@ expose the per-employee pre-aggregates that keep department KPIs exact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffwise.functions.dates import completed_years, first_of_month, parse_day_month_year
@@ -556,3 +556,58 @@ def applications_by_month(rec: DataFrame) -> DataFrame:
         percent("offered", "applications", 1).alias("offer_rate_pct"),
         exact_ratio("_cents", F.col("_salary_cnt") * 100, 2).alias("avg_desired_salary"),
     ).orderBy(F.col("application_month").asc_nulls_first())
+
+
+def headcount_by_year(emp: DataFrame) -> DataFrame:
+    """Hires, exits, headcount and turnover per calendar year.
+
+    Each employee is one spell from the start date to the exit date (open while
+    there is none); spells without a start date, or ending before they start,
+    are left out. ``headcount_start`` and ``headcount_end`` are the employees on
+    the books at the start and end of the year, and ``turnover_pct`` is exits
+    over the mean of the two. Every year from the first event to the last gets a
+    row, also a year without events.
+
+    The employee rows are reduced to one row per year and kind of event before
+    anything else, so the running totals run over a table with one row per
+    calendar year whatever the number of employees.
+    """
+    # The validity test goes into the event years rather than a filter on the
+    # spell, so the date parsing is not repeated inside a pushed-down filter.
+    ok = F.col("StartDate").isNotNull() & F.coalesce(F.col("ExitDate") >= F.col("StartDate"), F.lit(True))
+    spells = emp.select(
+        F.when(ok, F.year("StartDate")).alias("_hired"), F.when(ok, F.year("ExitDate")).alias("_left")
+    )
+    events = spells.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("_hired").alias("year"), F.lit(1).alias("hire"), F.lit(0).alias("exit")),
+                F.struct(F.col("_left").alias("year"), F.lit(0).alias("hire"), F.lit(1).alias("exit")),
+            )
+        ).alias("e")
+    ).where(F.col("e.year").isNotNull())
+    per_year = events.groupBy(F.col("e.year").alias("year")).agg(
+        F.sum("e.hire").cast("bigint").alias("hires"), F.sum("e.exit").cast("bigint").alias("exits")
+    )
+    years = per_year.agg(F.min("year").alias("lo"), F.max("year").alias("hi")).select(
+        F.explode(F.sequence("lo", "hi")).alias("year")
+    )
+    filled = years.join(per_year, "year", "left").select(
+        "year",
+        F.coalesce("hires", F.lit(0)).cast("bigint").alias("hires"),
+        F.coalesce("exits", F.lit(0)).cast("bigint").alias("exits"),
+    )
+    # One row per calendar year: the running total needs no partitioning.
+    upto = Window.orderBy("year").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    end = F.sum(F.col("hires") - F.col("exits")).over(upto)
+    counted = filled.select("year", "hires", "exits", end.cast("bigint").alias("headcount_end"))
+    start = F.col("headcount_end") - F.col("hires") + F.col("exits")
+    return counted.select(
+        "year",
+        "hires",
+        "exits",
+        start.alias("headcount_start"),
+        "headcount_end",
+        (F.col("hires") - F.col("exits")).alias("net_change"),
+        percent(F.col("exits") * 2, start + F.col("headcount_end"), 1).alias("turnover_pct"),
+    ).orderBy("year")

@@ -100,3 +100,20 @@ def test_experience_bands_and_salary_means(spark):
     assert out["16+ years"]["max_desired_salary"] == 90000.0
     assert out[None]["applicants"] == 2 and out[None]["avg_desired_salary"] == 50000.02
     assert set(out) == {"0-2 years", "3-5 years", "16+ years", None}
+
+
+def test_headcount_by_year_fills_quiet_years_and_skips_bad_spells(spark):
+    rows = [
+        (1, D(2018, 3, 1), D(2020, 6, 1), "Terminated", None, "IT", "Male", 3),
+        (2, D(2018, 7, 1), None, "Active", None, "IT", "Female", 3),
+        (3, D(2020, 1, 1), None, "Active", None, "IT", "Female", 3),
+        # No start date, and an exit before the start: both left out.
+        (4, None, D(2019, 1, 1), "Terminated", None, "IT", "Male", 3),
+        (5, D(2022, 1, 1), D(2021, 1, 1), "Terminated", None, "IT", "Male", 3),
+    ]
+    out = [tuple(r) for r in scorecards.headcount_by_year(_emp(spark, rows)).collect()]
+    assert out == [
+        (2018, 2, 0, 0, 2, 2, 0.0),
+        (2019, 0, 0, 2, 2, 0, 0.0),
+        (2020, 1, 1, 2, 2, 0, 50.0),
+    ]
