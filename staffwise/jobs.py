@@ -225,6 +225,10 @@ def headcount_by_year(spark: SparkSession, source: str) -> DataFrame:
     return scorecards.headcount_by_year(_emp(spark, source))
 
 
+def engagement_by_tenure_band(spark: SparkSession, source: str) -> DataFrame:
+    return scorecards.engagement_by_tenure_band(_emp(spark, source), _eng(spark, source))
+
+
 def applicant_contact_quality(spark: SparkSession, source: str) -> DataFrame:
     return scorecards.applicant_contact_quality(_raw(spark, source, "recruitment"))
 

@@ -611,3 +611,40 @@ def headcount_by_year(emp: DataFrame) -> DataFrame:
         (F.col("hires") - F.col("exits")).alias("net_change"),
         percent(F.col("exits") * 2, start + F.col("headcount_end"), 1).alias("turnover_pct"),
     ).orderBy("year")
+
+
+# Tenure bands in completed years of service: label and fewest years, newest first.
+TENURE_BANDS = [("under 1 year", 0), ("1-2 years", 1), ("3-5 years", 3), ("6-10 years", 6), ("over 10 years", 11)]
+
+
+def engagement_by_tenure_band(emp: DataFrame, eng: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Survey scores per tenure band: does engagement fade with years of service?
+
+    Tenure is in completed years from the start date to the exit date, or to
+    ``as_of``; a missing start, or a start after that end, gives a NULL band, kept
+    as a row. Means are over all responses of the band's employees (each
+    employee's responses are first reduced to one row of sums and counts), and
+    ``respondents`` counts the employees with at least one response.
+    """
+    end = F.coalesce(F.col("ExitDate"), _as_of(as_of))
+    years = F.when(F.col("StartDate") <= end, completed_years("StartDate", end))
+    band = None
+    start = None
+    for label, fewest in reversed(TENURE_BANDS):
+        band = F.when(years >= fewest, F.lit(label)) if band is None else band.when(years >= fewest, label)
+        start = F.when(years >= fewest, F.lit(fewest)) if start is None else start.when(years >= fewest, fewest)
+    staff = emp.select("EmpID", band.alias("tenure_band"), start.alias("_band_start"))
+    joined = staff.join(survey_totals(eng), "EmpID", "left")
+    agg = joined.groupBy("tenure_band", "_band_start").agg(
+        F.count(F.lit(1)).alias("employees"),
+        F.count("responses").alias("respondents"),
+        *[F.sum(c).alias(c) for c in ("eng_sum", "eng_cnt", "sat_sum", "sat_cnt", "wlb_sum", "wlb_cnt")],
+    )
+    return agg.orderBy(F.col("_band_start").asc_nulls_first()).select(
+        "tenure_band",
+        "employees",
+        "respondents",
+        exact_ratio("eng_sum", "eng_cnt", 2).alias("avg_engagement"),
+        exact_ratio("sat_sum", "sat_cnt", 2).alias("avg_satisfaction"),
+        exact_ratio("wlb_sum", "wlb_cnt", 2).alias("avg_work_life_balance"),
+    )
