@@ -117,3 +117,25 @@ def test_headcount_by_year_fills_quiet_years_and_skips_bad_spells(spark):
         (2019, 0, 0, 2, 2, 0, 0.0),
         (2020, 1, 1, 2, 2, 0, 50.0),
     ]
+
+
+def test_engagement_by_tenure_band_counts_respondents_and_pools_responses(spark):
+    rows = [
+        # One year short of a day: under 1 year; exactly one year: 1-2 years.
+        (1, D(2024, 1, 2), None, "Active", None, "IT", "Male", 3),
+        (2, D(2024, 1, 1), None, "Active", None, "IT", "Male", 3),
+        # Left after 11 years: over 10 years, though long gone by the report day.
+        (3, D(2000, 1, 1), D(2011, 1, 1), "Terminated", None, "IT", "Male", 3),
+        (4, None, None, "Active", None, "IT", "Male", 3),
+    ]
+    eng = spark.createDataFrame(
+        [(1, 5, 4, None), (1, 3, None, None), (2, None, None, None), (3, 1, 1, 1), (99, 5, 5, 5)],
+        "EmployeeID bigint, EngagementScore int, SatisfactionScore int, WorkLifeBalanceScore int",
+    )
+    out = {r["tenure_band"]: r for r in scorecards.engagement_by_tenure_band(_emp(spark, rows), eng, AS_OF).collect()}
+    new = out["under 1 year"]
+    assert (new["employees"], new["respondents"], new["avg_engagement"], new["avg_satisfaction"]) == (1, 1, 4.0, 4.0)
+    assert new["avg_work_life_balance"] is None
+    assert out["1-2 years"]["respondents"] == 1 and out["1-2 years"]["avg_engagement"] is None
+    assert out["over 10 years"]["avg_engagement"] == 1.0
+    assert out[None]["employees"] == 1 and out[None]["respondents"] == 0
