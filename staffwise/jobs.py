@@ -229,6 +229,10 @@ def engagement_by_tenure_band(spark: SparkSession, source: str) -> DataFrame:
     return scorecards.engagement_by_tenure_band(_emp(spark, source), _eng(spark, source))
 
 
+def performance_by_employment_type(spark: SparkSession, source: str) -> DataFrame:
+    return scorecards.performance_by_employment_type(_emp(spark, source))
+
+
 def applicant_contact_quality(spark: SparkSession, source: str) -> DataFrame:
     return scorecards.applicant_contact_quality(_raw(spark, source, "recruitment"))
 

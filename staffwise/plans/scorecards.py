@@ -648,3 +648,31 @@ def engagement_by_tenure_band(emp: DataFrame, eng: DataFrame, as_of=DEFAULT_AS_O
         exact_ratio("sat_sum", "sat_cnt", 2).alias("avg_satisfaction"),
         exact_ratio("wlb_sum", "wlb_cnt", 2).alias("avg_work_life_balance"),
     )
+
+
+def performance_by_employment_type(emp: DataFrame) -> DataFrame:
+    """Ratings, performance tiers and attrition per employment type.
+
+    Compares full-time, part-time and contract staff: mean rating, the share of
+    employees in the top tier (Exceeds) and on an improvement plan (PIP), and
+    attrition. Tier names are compared ignoring case; shares are of all the
+    type's employees.
+    """
+    tier = F.lower(F.col("PerformanceScore"))
+    agg = emp.groupBy("EmployeeType").agg(
+        F.count(F.lit(1)).alias("employees"),
+        F.sum(RATING).alias("_rsum"),
+        F.count(RATING).alias("_rcnt"),
+        count_where(tier == "exceeds").alias("_top"),
+        count_where(tier == "pip").alias("_pip"),
+        count_where(is_attrited()).alias("attrited"),
+    )
+    return agg.select(
+        "EmployeeType",
+        "employees",
+        exact_ratio("_rsum", "_rcnt", 2).alias("avg_rating"),
+        percent("_top", "employees", 1).alias("exceeds_pct"),
+        percent("_pip", "employees", 1).alias("pip_pct"),
+        "attrited",
+        percent("attrited", "employees", 1).alias("attrition_rate_pct"),
+    ).orderBy(F.col("employees").desc(), F.col("EmployeeType").asc_nulls_first())
