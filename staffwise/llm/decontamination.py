@@ -101,4 +101,5 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8,
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item."""
-    return docs.join(leaked_items(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    leaked = stored(leaked_items(docs, benchmark).select("doc_id").distinct(), "leaked")
+    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)

@@ -78,4 +78,4 @@ def drop_exact_copies(docs: DataFrame, index: DigestIndex | None = None) -> Data
     """``docs`` without exact copies: one row per text, the one with the largest id."""
     decisions = (index or DigestIndex(docs.sparkSession)).add(docs)
     gone = decisions.where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    return docs.join(gone.hint("merge"), "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(docs.columns)

@@ -161,7 +161,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, digest: bool = False) -> D
     fates = copies.withColumn("fate", F.lit("copy")).unionByName(open_.withColumn("fate", F.lit("open")))
 
     schema = "doc_id long, n_words long, n_removed long, kept string"
-    settled = docs.join(stored(fates, "passage-fates"), "doc_id", "left").select("doc_id", "text", "fate")
+    settled = docs.join(stored(fates, "passage-fates").hint("merge"), "doc_id", "left").select("doc_id", "text", "fate")
     settled = stored(settled.mapInArrow(settle, f"{schema}, text string"), "passage-texts")
     texts = settled.where("n_words is null").select("doc_id", "text")
     starts = stored(_repeated_starts(texts, short, window), "passage-starts")
