@@ -23,8 +23,8 @@ from staffwise.llm.storage import stored
 MINIMA = 256
 LANES = 8  # numbers that hold the low bits, 32 pairs of bits each
 BANDS, ROWS = 22, 4  # at 80 percent similarity, one pair in 100,000 shares no band
-#: How far an estimate may fall below the threshold: over three standard deviations.
-SLACK = 0.1
+#: How far an estimate may fall below the threshold: three standard deviations.
+SLACK = 0.09
 
 _RANDOM = np.random.default_rng(20240229)
 _FACTORS = (_RANDOM.integers(0, 1 << 32, MINIMA, dtype=np.uint64) | np.uint64(1)).astype(np.uint32)
@@ -129,13 +129,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         .agg(F.min("doc_id").alias("rep"), F.min_by(F.struct("lanes", "bands"), "doc_id").alias("signature"))
     )
     classes = stored(classes, "classes")
-    rows = classes.select("rep", F.explode("signature.bands").alias("band"))
+    rows = classes.select("rep", F.posexplode("signature.bands").alias("number", "band"))
     shared = rows.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
     buckets = stored(rows.join(shared, "band"), "buckets")
 
     fame = buckets.groupBy("rep").agg(F.sum("members").alias("fame"))
-    known = classes.select("rep", "n_shingles", "signature.lanes").join(fame, "rep")
-    members = stored(buckets.select("band", "rep").join(known, "rep"), "members")
+    known = classes.select("rep", "n_shingles", "signature.*").join(fame, "rep")
+    members = stored(buckets.select("number", "band", "rep").join(known, "rep"), "members")
     wanted = fame.select(F.col("rep").alias("doc_id"))
     sets = stored(_sets(docs, wanted, words), "shingles")
 
@@ -153,11 +153,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     # What is left: pairs in one bucket that the stars did not bring together.
     placed = members.join(groups.withColumnRenamed("node", "rep"), "rep", "left").withColumn("component", F.coalesce("component", "rep"))
     split = placed.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
-    placed = placed.join(split.select("band"), "band", "left_semi").select("band", "component", F.struct("rep", "n_shingles", "lanes").alias("m"))
+    placed = placed.join(split.select("band"), "band", "left_semi").select("number", "band", "component", F.struct("rep", "n_shingles", "lanes", "bands").alias("m"))
     placed = stored(placed, "apart")
     x, y = placed.alias("x"), placed.alias("y")
     apart = (F.col("x.band") == F.col("y.band")) & (F.col("x.m.rep") < F.col("y.m.rep")) & (F.col("x.component") != F.col("y.component"))
-    rest = x.join(y, apart & similar(F.col("x.m"), F.col("y.m"))).select(F.col("x.m.rep").alias("a"), F.col("y.m.rep").alias("b")).distinct()
+    # A pair comes from the first of the bands it shares, and from no other.
+    once = F.coalesce(*(F.when(F.col("x.m.bands")[k] == F.col("y.m.bands")[k], k) for k in range(BANDS))) == F.col("x.number")
+    rest = x.join(y, apart & similar(F.col("x.m"), F.col("y.m")) & once).select(F.col("x.m.rep").alias("a"), F.col("y.m.rep").alias("b"))
     more = stored(_confirm(rest, sets, percent), "confirmed")
     if not more.isEmpty():
         groups = components(links.unionByName(more))
@@ -180,11 +182,11 @@ def _sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
             packed = [shingles(text.as_py(), words).tobytes() for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], names=["doc_id", "shingles"])
 
-    rows = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left_semi")
+    rows = docs.select(F.col("doc_id").cast("long"), "text").join(wanted.hint("merge"), "doc_id", "left_semi")
     return rows.mapInArrow(pack, "doc_id long, shingles binary")
 
 
 def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document, that of the smallest id, of each group of near-duplicates."""
     gone = near_duplicates(docs, words, percent).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti")
+    return docs.join(gone.hint("merge"), "doc_id", "left_anti").select(docs.columns)
