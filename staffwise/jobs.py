@@ -13,6 +13,8 @@ working folder, replacing earlier versions atomically.
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,9 +29,9 @@ from staffwise.plans import (
     reports,
     scorecards,
 )
-from staffwise.session import fresh_path
+from staffwise.session import lasting_path
 from staffwise.sources.raw import read_raw
-from staffwise.sources.tables import preview_table
+from staffwise.sources.tables import preview_table, publish_files
 from staffwise.streaming import jobs as stream_jobs
 
 NAMESPACE = "hr"
@@ -426,23 +428,25 @@ def refresh_dashboard_datasets(spark: SparkSession, source: str) -> DataFrame:
 # --- streams ---------------------------------------------------------------
 
 
-def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
-    run = fresh_path(spark, "streams", name)
-    return f"{run}/output", f"{run}/checkpoint"
+def _stream_folders(spark: SparkSession, name: str, source: str) -> tuple[str, str]:
+    """Output and progress of a stream, the same for a landing folder in every session."""
+    home = lasting_path(spark, "streams", name, sha256(source.rstrip("/").encode()).hexdigest()[:16])
+    return f"{home}/output", f"{home}/checkpoint"
 
 
 def survey_stream_ingest(spark: SparkSession, source: str) -> DataFrame:
-    out, ckpt = _stream_folders(spark, "survey_stream_ingest")
-    return stream_jobs.survey_stream_ingest(spark, source, out, ckpt)
+    out, ckpt = _stream_folders(spark, "survey_stream_ingest", source)
+    stream_jobs.survey_stream_ingest(spark, source, out, ckpt)
+    return publish_files(spark, NAMESPACE, "engagement", out)
 
 
 def training_spend_stream(spark: SparkSession, source: str) -> DataFrame:
-    out, ckpt = _stream_folders(spark, "training_spend_stream")
+    out, ckpt = _stream_folders(spark, "training_spend_stream", source)
     return stream_jobs.training_spend_stream(spark, source, out, ckpt)
 
 
 def attrition_stream_by_department(spark: SparkSession, source: str) -> DataFrame:
-    out, ckpt = _stream_folders(spark, "attrition_stream_by_department")
+    out, ckpt = _stream_folders(spark, "attrition_stream_by_department", source)
     return stream_jobs.attrition_stream_by_department(spark, source, out, ckpt)
 
 

@@ -7,7 +7,7 @@ their cost does not grow with skew or with the number of distinct values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffwise.functions.vocabulary import perf_order
@@ -29,17 +29,26 @@ def approx_salary_quartiles(rec: DataFrame, accuracy: int = QUANTILE_ACCURACY) -
 
 
 def approx_training_cost_percentiles(
-    emp: DataFrame, trn: DataFrame, accuracy: int = QUANTILE_ACCURACY
+    emp: DataFrame, trn: DataFrame
 ) -> DataFrame:
-    """Approximate median and 90th-percentile session cost per department."""
-    sessions = trn.where(F.col("TrainingCost").isNotNull()).join(
-        emp.select(F.col("EmpID").alias("EmployeeID"), DEPT), "EmployeeID", "inner"
+    """Median and 90th-percentile session cost per department.
+
+    Sessions are first counted per employee and cost, so an employee with a large share of
+    them brings one row per price to the join; the percentiles then come from the table of
+    distinct costs per department.
+    """
+    paid = trn.where(F.col("TrainingCost").isNotNull()).groupBy("EmployeeID", "TrainingCost").agg(F.count(F.lit(1)).alias("n"))
+    staff = emp.select(F.col("EmpID").alias("EmployeeID"), DEPT)
+    costs = paid.join(staff, "EmployeeID").groupBy(DEPT, "TrainingCost").agg(F.sum("n").alias("n"))
+    department = Window.partitionBy(DEPT)
+    costs = costs.withColumn("upto", F.sum("n").over(department.orderBy("TrainingCost")))
+    costs = costs.withColumn("total", F.sum("n").over(department))
+    cut = lambda share: F.min(F.when(F.col("upto") >= share * F.col("total"), F.col("TrainingCost"))).cast("double")
+    return (
+        costs.groupBy(DEPT)
+        .agg(F.sum("n").cast("bigint").alias("sessions"), cut(0.5).alias("p50"), cut(0.9).alias("p90"))
+        .orderBy(F.col(DEPT).asc_nulls_first())
     )
-    q = F.percentile_approx(F.col("TrainingCost").cast("double"), [0.5, 0.9], accuracy)
-    agg = sessions.groupBy(DEPT).agg(F.count(F.lit(1)).alias("sessions"), q.alias("_q"))
-    return agg.select(
-        DEPT, "sessions", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")
-    ).orderBy(F.col(DEPT).asc_nulls_first())
 
 
 def approx_respondents_by_performance(

@@ -4,9 +4,9 @@ One feature row per employee combines the employee record (rating, performance
 tier, pay zone, employment type, department, tenure) with that employee's survey
 and training history, each reduced to one row per employee first (partial
 aggregation, so an employee with a large share of all sessions costs one
-combined row, not a skewed join). A logistic regression from Spark ML is fitted
-on employees whose outcome is known, checked on a held-out share of them, and
-then scores the active employees.
+combined row, not a skewed join). A logistic regression from Spark ML learns from the
+staff of a past day who left within a year of it, is checked on a held-out share of
+them, and then scores the staff of today.
 
 Everything runs as distributed Spark jobs: feature building is DataFrame
 aggregation and joins, and the model fit is Spark ML's distributed optimiser,
@@ -25,8 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from staffwise.functions.dates import completed_years
-from staffwise.functions.vocabulary import is_active, is_attrited, perf_order, zone_order
+from staffwise.functions.dates import completed_years, parse_day_month_year
+from staffwise.functions.vocabulary import is_active, perf_order, zone_order
 from staffwise.plans.reports import DEFAULT_AS_OF, _as_of, survey_totals, training_totals
 
 DEPT = "DepartmentType"
@@ -50,25 +50,30 @@ CATEGORICAL_FEATURES = ("EmployeeType", DEPT)
 RISK_LABELS = ((0.5, "High"), (0.25, "Medium"), (0.0, "Low"))
 
 
-def employee_features(emp: DataFrame, eng: DataFrame, trn: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """One row per employee: ``EmpID``, department, label, status and the model inputs.
+def employee_features(emp: DataFrame, eng: DataFrame, trn: DataFrame, on, until=None) -> DataFrame:
+    """One row per person employed on the day ``on``: ``EmpID``, department, label and the model inputs.
 
-    Tenure runs to the exit date when there is one, else to ``as_of``. Employees
-    without responses or sessions get zero counts and null means (imputed later).
+    Every input with a date is taken as it was on that day: tenure, surveys answered and
+    sessions attended. With ``until``, the label says whether the person left after ``on`` and
+    by ``until``; otherwise it is NULL. Nothing after ``on`` reaches an input, so an exit cannot
+    show in them. Employees without responses or sessions get zero counts and null means.
     """
-    end = F.coalesce(F.col("ExitDate"), _as_of(as_of))
-    base = emp.select(
+    day = _as_of(on)
+    employed = (F.col("StartDate") <= day) & (F.col("ExitDate").isNull() | (F.col("ExitDate") > day))
+    left = F.lit(None) if until is None else F.coalesce(F.col("ExitDate") <= _as_of(until), F.lit(False))
+    base = emp.where(employed).select(
         "EmpID",
         DEPT,
-        "EmployeeStatus",
         "EmployeeType",
         F.col("CurrentEmployeeRating").cast(DoubleType()).alias("rating"),
         perf_order().cast(DoubleType()).alias("tier"),
         zone_order().cast(DoubleType()).alias("zone"),
-        completed_years("StartDate", end).cast(DoubleType()).alias("tenure_years"),
-        is_attrited().cast(DoubleType()).alias("label"),
+        completed_years("StartDate", day).cast(DoubleType()).alias("tenure_years"),
+        left.cast(DoubleType()).alias("label"),
         is_active().alias("is_active"),
     )
+    eng = eng.where(parse_day_month_year("SurveyDate") <= day)
+    trn = trn.where(F.col("TrainingDate") <= day)
     surveys = survey_totals(eng).select(
         "EmpID",
         F.col("responses").cast(DoubleType()).alias("responses"),
@@ -120,7 +125,7 @@ def fit_classifier(features: DataFrame, holdout: float = 0.2, seed: int = 7) ->
     The split hashes the employee id, so it is the same on every run and every
     cluster, unlike a random split over partitions whose layout may change.
     """
-    known = features.where(F.col("EmployeeStatus").isNotNull())
+    known = features.where(F.col("label").isNotNull())
     bucket = F.abs(F.xxhash64(F.col("EmpID"), F.lit(seed))) % 1000
     train = known.where(bucket >= int(holdout * 1000))
     test = known.where(bucket < int(holdout * 1000))
@@ -159,13 +164,19 @@ def _prob_array(col: str) -> F.Column:
     return vector_to_array(F.col(col))
 
 
-def attrition_classifier(emp: DataFrame, eng: DataFrame, trn: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Fit the classifier on the clean tables and score the active employees."""
+def attrition_classifier(
+    emp: DataFrame, eng: DataFrame, trn: DataFrame, as_of=DEFAULT_AS_OF, months: int = 12
+) -> DataFrame:
+    """Score who of the active employees may leave in the ``months`` after ``as_of``.
+
+    The model learns from the people employed ``months`` before ``as_of`` and whether they
+    left since; it then scores the people employed on ``as_of`` by their inputs on that day.
+    """
     from staffwise.session import shared_dir
 
     shared_dir(emp.sparkSession)
-    # Fitting, the held-out check and scoring all read the features: materialise
-    # them once in the shared checkpoint folder instead of rebuilding them each time.
-    features = employee_features(emp, eng, trn, as_of).checkpoint()
-    fitted = fit_classifier(features)
-    return score_active(fitted, features)
+    # Fitting and the held-out check read the inputs many times: compute them once, in
+    # the shared checkpoint folder.
+    before = F.add_months(_as_of(as_of), -months)
+    fitted = fit_classifier(employee_features(emp, eng, trn, before, as_of).checkpoint())
+    return score_active(fitted, employee_features(emp, eng, trn, as_of))

@@ -5,12 +5,12 @@ the write has committed (see :mod:`staffwise.sources.tables`), so a load stopped
 at any point leaves readers on complete tables and a rerun converges to the same
 result. Layouts follow how the reports read the tables:
 
-* employees: one folder per department (reports filter and group by it), rows
-  sorted by rating inside each file so rating filters skip row groups;
+* employees: rows of a department in few files (reports filter and group by it),
+  sorted by rating so rating filters skip row groups;
 * engagement and training: bucketed by employee id, so the per-employee
   aggregates and the joins to employees read co-located buckets without a
   shuffle of the large side;
-* recruitment: one folder per hiring stage, the dashboard's main filter.
+* recruitment: rows of a hiring stage in few files, the dashboard's main filter.
 
 Alongside each clean table the job writes its quality side tables: the audit of
 every date conversion and the values longer than the declared column widths.
@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffwise.plans import clean, quality
-from staffwise.session import shared_dir
 from staffwise.sources.raw import RAW_TABLES, read_raw
 from staffwise.sources.tables import Layout, read_table, replace_table
 
@@ -37,22 +36,16 @@ def default_buckets(spark: SparkSession) -> int:
 def layouts(spark: SparkSession) -> dict[str, Layout]:
     buckets = default_buckets(spark)
     return {
-        "employees": Layout(partition_by=("DepartmentType",), sort_by=("CurrentEmployeeRating",)),
+        "employees": Layout(cluster_by=("DepartmentType",), sort_by=("CurrentEmployeeRating",)),
         "engagement": Layout(bucket_by=("EmployeeID",), buckets=buckets, sort_by=("EmployeeID",)),
         "training": Layout(bucket_by=("EmployeeID",), buckets=buckets, sort_by=("EmployeeID",)),
-        "recruitment": Layout(partition_by=("Status",)),
+        "recruitment": Layout(cluster_by=("Status",)),
     }
 
 
-def warehouse(spark: SparkSession) -> str:
-    """Where the namespace's table folders live: below the shared working folder."""
-    return f"{shared_dir(spark)}/warehouse"
-
-
 def _write(spark, df: DataFrame, name: str, namespace: str, layout: Layout | None = None) -> DataFrame:
-    replace_table(df, namespace, name, layout, location=warehouse(spark))
-    # Partition columns come last on storage; readers get the declared order.
-    return read_table(spark, namespace, name).select(*df.columns)
+    replace_table(df, namespace, name, layout)
+    return read_table(spark, namespace, name)
 
 
 def _side_tables(spark, table: str, clean_df: DataFrame, namespace: str) -> None:
@@ -117,11 +110,6 @@ def clean_tables(spark: SparkSession, namespace: str = NAMESPACE) -> dict[str, D
     return {t: read_table(spark, namespace, t).select(*order[t]) for t in RAW_TABLES}
 
 
-def clean_table(spark: SparkSession, namespace: str, name: str, columns) -> DataFrame:
-    """The current version of one table of ``namespace``, columns in the given order."""
-    return read_table(spark, namespace, name).select(*columns)
-
-
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return quality.table_row_counts(tables)
 

@@ -558,12 +558,13 @@ def applications_by_month(rec: DataFrame) -> DataFrame:
     ).orderBy(F.col("application_month").asc_nulls_first())
 
 
-def headcount_by_year(emp: DataFrame) -> DataFrame:
+def headcount_by_year(emp: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Hires, exits, headcount and turnover per calendar year.
 
     Each employee is one spell from the start date to the exit date (open while
     there is none); spells without a start date, or ending before they start,
-    are left out. ``headcount_start`` and ``headcount_end`` are the employees on
+    are left out, and so is what happens after ``as_of``: future starters are not
+    staff yet. ``headcount_start`` and ``headcount_end`` are the employees on
     the books at the start and end of the year, and ``turnover_pct`` is exits
     over the mean of the two. Every year from the first event to the last gets a
     row, also a year without events.
@@ -576,7 +577,8 @@ def headcount_by_year(emp: DataFrame) -> DataFrame:
     # spell, so the date parsing is not repeated inside a pushed-down filter.
     ok = F.col("StartDate").isNotNull() & F.coalesce(F.col("ExitDate") >= F.col("StartDate"), F.lit(True))
     spells = emp.select(
-        F.when(ok, F.year("StartDate")).alias("_hired"), F.when(ok, F.year("ExitDate")).alias("_left")
+        F.when(ok & (F.col("StartDate") <= _as_of(as_of)), F.year("StartDate")).alias("_hired"),
+        F.when(ok & (F.col("ExitDate") <= _as_of(as_of)), F.year("ExitDate")).alias("_left"),
     )
     events = spells.select(
         F.explode(
@@ -617,33 +619,39 @@ def headcount_by_year(emp: DataFrame) -> DataFrame:
 TENURE_BANDS = [("under 1 year", 0), ("1-2 years", 1), ("3-5 years", 3), ("6-10 years", 6), ("over 10 years", 11)]
 
 
-def engagement_by_tenure_band(emp: DataFrame, eng: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Survey scores per tenure band: does engagement fade with years of service?
+_SCORES = {"EngagementScore": "eng", "SatisfactionScore": "sat", "WorkLifeBalanceScore": "wlb"}
 
-    Tenure is in completed years from the start date to the exit date, or to
-    ``as_of``; a missing start, or a start after that end, gives a NULL band, kept
-    as a row. Means are over all responses of the band's employees (each
-    employee's responses are first reduced to one row of sums and counts), and
-    ``respondents`` counts the employees with at least one response.
+
+def engagement_by_tenure_band(emp: DataFrame, eng: DataFrame) -> DataFrame:
+    """Survey scores per band of service at the time of the survey: does engagement fade?
+
+    Service is in completed years from the start date to the survey date, so one employee's
+    answers spread over several bands. A missing date, or an answer from before the start,
+    gives a NULL band, kept as a row. ``respondents`` counts employees with an answer in the
+    band and ``responses`` their answers. Answers of unknown employees are left out.
     """
-    end = F.coalesce(F.col("ExitDate"), _as_of(as_of))
-    years = F.when(F.col("StartDate") <= end, completed_years("StartDate", end))
-    band = None
-    start = None
+    answered = eng.groupBy(F.col("EmployeeID").alias("EmpID"), "SurveyDate").agg(
+        F.count(F.lit(1)).alias("responses"),
+        *[f(c).alias(n) for c, k in _SCORES.items() for f, n in ((F.sum, f"{k}_sum"), (F.count, f"{k}_cnt"))],
+    )
+    day = parse_day_month_year("SurveyDate")
+    rows = answered.withColumn("_day", day).join(emp.select("EmpID", "StartDate"), "EmpID")
+    years = F.when(F.col("StartDate") <= F.col("_day"), completed_years("StartDate", F.col("_day")))
+    band = start = None
     for label, fewest in reversed(TENURE_BANDS):
         band = F.when(years >= fewest, F.lit(label)) if band is None else band.when(years >= fewest, label)
         start = F.when(years >= fewest, F.lit(fewest)) if start is None else start.when(years >= fewest, fewest)
-    staff = emp.select("EmpID", band.alias("tenure_band"), start.alias("_band_start"))
-    joined = staff.join(survey_totals(eng), "EmpID", "left")
-    agg = joined.groupBy("tenure_band", "_band_start").agg(
-        F.count(F.lit(1)).alias("employees"),
-        F.count("responses").alias("respondents"),
-        *[F.sum(c).alias(c) for c in ("eng_sum", "eng_cnt", "sat_sum", "sat_cnt", "wlb_sum", "wlb_cnt")],
+    totals = ["responses", *(f"{k}_{part}" for k in _SCORES.values() for part in ("sum", "cnt"))]
+    per_employee = rows.groupBy("EmpID", band.alias("tenure_band"), start.alias("_band_start")).agg(
+        *[F.sum(c).alias(c) for c in totals]
+    )
+    agg = per_employee.groupBy("tenure_band", "_band_start").agg(
+        F.count(F.lit(1)).alias("respondents"), *[F.sum(c).alias(c) for c in totals]
     )
     return agg.orderBy(F.col("_band_start").asc_nulls_first()).select(
         "tenure_band",
-        "employees",
         "respondents",
+        "responses",
         exact_ratio("eng_sum", "eng_cnt", 2).alias("avg_engagement"),
         exact_ratio("sat_sum", "sat_cnt", 2).alias("avg_satisfaction"),
         exact_ratio("wlb_sum", "wlb_cnt", 2).alias("avg_work_life_balance"),

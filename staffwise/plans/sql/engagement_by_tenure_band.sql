@@ -1,28 +1,20 @@
-SELECT tenure_band, employees, respondents,
-       CASE WHEN ec = 0 THEN NULL ELSE ((es::HUGEINT * 200 + ec) // (2 * ec::HUGEINT))::DOUBLE / 100 END AS avg_engagement,
-       CASE WHEN sc = 0 THEN NULL ELSE ((ss::HUGEINT * 200 + sc) // (2 * sc::HUGEINT))::DOUBLE / 100 END AS avg_satisfaction,
-       CASE WHEN wc = 0 THEN NULL ELSE ((ws::HUGEINT * 200 + wc) // (2 * wc::HUGEINT))::DOUBLE / 100 END AS avg_work_life_balance
+SELECT tenure_band, count(DISTINCT EmpID) AS respondents, count(*) AS responses,
+       CASE WHEN count(e) = 0 THEN NULL ELSE ((sum(e)::HUGEINT * 200 + count(e)) // (2 * count(e)::HUGEINT))::DOUBLE / 100 END AS avg_engagement,
+       CASE WHEN count(s) = 0 THEN NULL ELSE ((sum(s)::HUGEINT * 200 + count(s)) // (2 * count(s)::HUGEINT))::DOUBLE / 100 END AS avg_satisfaction,
+       CASE WHEN count(w) = 0 THEN NULL ELSE ((sum(w)::HUGEINT * 200 + count(w)) // (2 * count(w)::HUGEINT))::DOUBLE / 100 END AS avg_work_life_balance
 FROM (
-    SELECT CASE WHEN years >= 11 THEN 'over 10 years' WHEN years >= 6 THEN '6-10 years'
+    SELECT EmpID, e, s, w,
+           CASE WHEN years >= 11 THEN 'over 10 years' WHEN years >= 6 THEN '6-10 years'
                 WHEN years >= 3 THEN '3-5 years' WHEN years >= 1 THEN '1-2 years'
-                WHEN years >= 0 THEN 'under 1 year' END AS tenure_band,
-           count(*) AS employees,
-           count(g.EmployeeID) AS respondents,
-           sum(g.es) AS es, sum(g.ec) AS ec, sum(g.ss) AS ss, sum(g.sc) AS sc, sum(g.ws) AS ws, sum(g.wc) AS wc
+                WHEN years >= 0 THEN 'under 1 year' END AS tenure_band
     FROM (
-        SELECT EmpID,
-               CASE WHEN StartDate <= e_end THEN
-                   year(e_end) - year(StartDate)
-                   - CASE WHEN month(e_end) * 100 + day(e_end) < month(StartDate) * 100 + day(StartDate) THEN 1 ELSE 0 END
+        SELECT EmpID, EngagementScore AS e, SatisfactionScore AS s, WorkLifeBalanceScore AS w,
+               CASE WHEN StartDate <= d THEN
+                   year(d) - year(StartDate)
+                   - CASE WHEN month(d) * 100 + day(d) < month(StartDate) * 100 + day(StartDate) THEN 1 ELSE 0 END
                END AS years
-        FROM (SELECT *, coalesce(ExitDate, DATE '2025-01-01') AS e_end FROM emp) x
-    ) e
-    LEFT JOIN (
-        SELECT EmployeeID,
-               sum(EngagementScore) AS es, count(EngagementScore) AS ec,
-               sum(SatisfactionScore) AS ss, count(SatisfactionScore) AS sc,
-               sum(WorkLifeBalanceScore) AS ws, count(WorkLifeBalanceScore) AS wc
-        FROM eng GROUP BY EmployeeID
-    ) g ON g.EmployeeID = e.EmpID
-    GROUP BY 1
-)
+        FROM (SELECT *, try_strptime(SurveyDate, '%d-%m-%Y')::DATE AS d FROM eng) g
+        JOIN emp ON emp.EmpID = g.EmployeeID
+    ) x
+) y
+GROUP BY tenure_band

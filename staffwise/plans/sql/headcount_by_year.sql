@@ -1,6 +1,6 @@
 WITH spells AS (
-    SELECT StartDate, ExitDate FROM emp
-    WHERE StartDate IS NOT NULL AND (ExitDate IS NULL OR ExitDate >= StartDate)
+    SELECT StartDate, CASE WHEN ExitDate <= DATE '2025-01-01' THEN ExitDate END AS ExitDate FROM emp
+    WHERE StartDate <= DATE '2025-01-01' AND (ExitDate IS NULL OR ExitDate >= StartDate)
 )
 SELECT year, hires, exits, headcount_start, headcount_end, hires - exits AS net_change,
        CASE WHEN headcount_start + headcount_end = 0 THEN NULL

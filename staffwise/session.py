@@ -62,6 +62,18 @@ def shared_dir(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or local).rstrip("/")
 
 
+def lasting_path(spark: SparkSession, *parts: str) -> str:
+    """A folder path below the configured shared folder that is the same in every session.
+
+    Spark checkpoints below a folder of its own per session; what must outlive the session,
+    such as the progress of a stream, goes here instead.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
+        "spark.checkpoint.dir", None
+    )
+    return os.path.join((configured or shared_dir(spark)).rstrip("/"), "staffwise", *parts)
+
+
 def fresh_path(spark: SparkSession, *parts: str) -> str:
     """A new, unused folder path below :func:`shared_dir` for one run of a job."""
     import uuid

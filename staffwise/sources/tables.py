@@ -6,10 +6,14 @@ way therefore leaves readers on the previous complete version, and a rerun simpl
 writes another version. Earlier versions are left in place for readers that are
 still scanning them; retiring them is a storage-housekeeping task.
 
-Layouts follow the common filters and joins: partition columns become folders
-(pruned by filters), bucket columns co-locate joins on the key without a shuffle,
-and sort columns keep values clustered inside each file so Parquet min/max
-statistics skip row groups.
+Layouts follow the common filters and joins: cluster columns keep equal values in
+few files, bucket columns co-locate joins on the key without a shuffle, and sort
+columns keep values together inside each file, so Parquet min/max statistics skip
+files and row groups. Values never become folder names, so any text can be stored:
+blank, very long or with signs a path cannot hold.
+
+Tables live in the session's warehouse. A session whose catalog does not know a table
+yet finds the newest complete version there.
 """
 
 from __future__ import annotations
@@ -28,7 +32,7 @@ _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 class Layout:
     """How a table is laid out on storage."""
 
-    partition_by: tuple[str, ...] = ()
+    cluster_by: tuple[str, ...] = ()
     bucket_by: tuple[str, ...] = ()
     buckets: int = 0
     sort_by: tuple[str, ...] = ()
@@ -64,18 +68,14 @@ def replace_table(
     spark = df.sparkSession
     ns, nm = _check(namespace), _check(name)
     ensure_namespace(spark, ns, location)
-    version = f"{nm}__v{time.strftime('%Y%m%d%H%M%S')}_{uuid.uuid4().hex[:8]}"
+    version = f"{nm}__v{time.time_ns():020d}_{uuid.uuid4().hex[:8]}"
     layout = layout or Layout()
     df = _rebalanced(df, layout)
-    if layout.sort_by and not layout.bucket_by:
-        # Partition columns first: the writer needs rows grouped by them, and a
-        # sort that already provides it keeps the rating order inside each file.
-        df = df.sortWithinPartitions(*layout.partition_by, *layout.sort_by)
+    if (layout.cluster_by or layout.sort_by) and not layout.bucket_by:
+        df = df.sortWithinPartitions(*layout.cluster_by, *layout.sort_by)
     writer = df.write.format("parquet").mode("errorifexists")
     for k, v in layout.options.items():
         writer = writer.option(k, v)
-    if layout.partition_by:
-        writer = writer.partitionBy(*layout.partition_by)
     if layout.bucket_by:
         writer = writer.bucketBy(layout.buckets or 8, *layout.bucket_by)
         if layout.sort_by:
@@ -86,21 +86,42 @@ def replace_table(
 
 
 def _rebalanced(df: DataFrame, layout: Layout) -> DataFrame:
-    """``df`` shuffled so each folder or bucket is written by few tasks.
+    """``df`` shuffled so each bucket, or value of the cluster columns, is written by few tasks.
 
-    Without it every task writes one file per folder or bucket it holds rows of,
-    which on a large input means millions of small files. The rebalance hint lets
-    adaptive execution split a folder or bucket holding a large share of the rows
-    into several tasks of the advisory size and merge small ones, so files stay
-    near that size whatever the skew.
+    Without it every task writes a file per bucket it holds rows of, which on a large
+    input means millions of small files. The rebalance hint lets adaptive execution
+    split a bucket or value holding a large share of the rows into several tasks of the
+    advisory size and merge small ones, so files stay near that size whatever the skew.
     """
-    cols = layout.bucket_by or layout.partition_by
+    cols = layout.bucket_by or layout.cluster_by
     return df.hint("rebalance", *cols) if cols else df
 
 
 def read_table(spark: SparkSession, namespace: str, name: str) -> DataFrame:
     """The current version of a table written by :func:`replace_table`."""
-    return spark.table(f"{_check(namespace)}.{_check(name)}")
+    ns, nm = _check(namespace), _check(name)
+    if not spark.catalog.tableExists(f"{ns}.{nm}"):
+        _adopt_newest(spark, ns, nm)
+    return spark.table(f"{ns}.{nm}")
+
+
+def _adopt_newest(spark: SparkSession, ns: str, nm: str) -> None:
+    """Make the newest complete version in the warehouse known to this session's catalog."""
+    ensure_namespace(spark, ns)
+    home = spark.catalog.getDatabase(ns).locationUri
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{home}/{nm.lower()}__v*/_SUCCESS")
+    found = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done)
+    versions = sorted(str(f.getPath().getParent()) for f in found or ())
+    if versions:
+        spark.sql(f"CREATE OR REPLACE VIEW {ns}.{nm} AS SELECT * FROM parquet.`{versions[-1]}`")
+
+
+def publish_files(spark: SparkSession, namespace: str, name: str, folder: str) -> DataFrame:
+    """Make ``namespace.name`` the Parquet files that a stream appends to in ``folder``."""
+    ns, nm = _check(namespace), _check(name)
+    ensure_namespace(spark, ns)
+    spark.sql(f"CREATE OR REPLACE VIEW {ns}.{nm} AS SELECT * FROM parquet.`{folder}`")
+    return spark.table(f"{ns}.{nm}")
 
 
 def table_exists(spark: SparkSession, namespace: str, name: str) -> bool:
@@ -111,7 +132,7 @@ def write_clustered(
     df: DataFrame,
     namespace: str,
     name: str,
-    partition_by: tuple[str, ...] = (),
+    cluster_by: tuple[str, ...] = (),
     bucket_by: tuple[str, ...] = (),
     buckets: int = 0,
     sort_by: tuple[str, ...] = (),
@@ -119,7 +140,7 @@ def write_clustered(
 ) -> str:
     """Write ``df`` laid out for its common filters and joins (see :class:`Layout`)."""
     layout = Layout(
-        partition_by=tuple(partition_by), bucket_by=tuple(bucket_by), buckets=buckets, sort_by=tuple(sort_by)
+        cluster_by=tuple(cluster_by), bucket_by=tuple(bucket_by), buckets=buckets, sort_by=tuple(sort_by)
     )
     return replace_table(df, namespace, name, layout, location)
 

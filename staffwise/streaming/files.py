@@ -17,6 +17,7 @@ Two sinks are used:
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,12 +62,21 @@ def append_to_files(df: DataFrame, output: str, checkpoint: str, once: bool = Tr
     return writer.start()
 
 
-def write_snapshots(totals: DataFrame, output: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Start writing the whole current value of a running aggregate after each batch."""
+def write_snapshots(
+    totals: DataFrame,
+    output: str,
+    checkpoint: str,
+    once: bool = True,
+    finish: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+) -> StreamingQuery:
+    """Start writing the whole current value of a running aggregate after each batch.
+
+    ``finish`` turns the aggregate into the result that readers get.
+    """
 
     def _write(batch: DataFrame, batch_id: int) -> None:
         (
-            batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
+            finish(batch).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BATCH_COLUMN)

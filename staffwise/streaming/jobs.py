@@ -97,10 +97,13 @@ def fold_department_counts(counts: DataFrame) -> DataFrame:
 def attrition_stream_by_department(
     spark: SparkSession, landing: str, output: str, checkpoint: str, once: bool = True
 ):
-    """Keep department attrition counts up to date as employee exports arrive."""
+    """Keep department attrition counts up to date as employee exports arrive.
+
+    Every batch publishes the counts and rates per department, spellings folded.
+    """
     rows = distinct_raw_rows(read_export_stream(spark, landing, "employees"), EXPORT_KEYS["employees"])
-    query = write_snapshots(_department_spelling_counts(rows), output, checkpoint, once)
+    query = write_snapshots(_department_spelling_counts(rows), output, checkpoint, once, fold_department_counts)
     if not once:
         return query
     run_to_end(query)
-    return fold_department_counts(latest_snapshot(spark, output))
+    return latest_snapshot(spark, output)

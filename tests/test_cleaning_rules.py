@@ -181,10 +181,9 @@ def test_write_clustered_and_save_tables(spark):
     from staffwise.sources.tables import read_table, save_tables, write_clustered
 
     df = spark.createDataFrame([(1, "A", 3), (2, "B", 1), (3, "A", 2)], "id int, dept string, r int")
-    write_clustered(df, "layout_test", "people", partition_by=("dept",), sort_by=("r",))
+    write_clustered(df, "layout_test", "people", cluster_by=("dept",), sort_by=("r",))
     back = read_table(spark, "layout_test", "people").select("id", "dept", "r")
     assert sorted(map(tuple, back.collect())) == [(1, "A", 3), (2, "B", 1), (3, "A", 2)]
-    assert "PartitionFilters: [isnotnull(dept" in back.where("dept = 'A'")._jdf.queryExecution().executedPlan().toString()
     written = save_tables({"people_copy": df}, "layout_test")
     assert set(written) == {"people_copy"}
     assert read_table(spark, "layout_test", "people_copy").count() == 3

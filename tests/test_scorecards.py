@@ -119,23 +119,43 @@ def test_headcount_by_year_fills_quiet_years_and_skips_bad_spells(spark):
     ]
 
 
-def test_engagement_by_tenure_band_counts_respondents_and_pools_responses(spark):
+def test_headcount_by_year_leaves_out_what_lies_ahead(spark):
     rows = [
-        # One year short of a day: under 1 year; exactly one year: 1-2 years.
-        (1, D(2024, 1, 2), None, "Active", None, "IT", "Male", 3),
-        (2, D(2024, 1, 1), None, "Active", None, "IT", "Male", 3),
-        # Left after 11 years: over 10 years, though long gone by the report day.
-        (3, D(2000, 1, 1), D(2011, 1, 1), "Terminated", None, "IT", "Male", 3),
+        (1, D(2023, 3, 1), D(2026, 2, 1), "Active", None, "IT", "Male", 3),
+        (2, D(2025, 7, 1), None, "Future Start", None, "IT", "Female", 3),
+        (3, D(2024, 5, 1), D(2024, 9, 1), "Terminated", None, "IT", "Female", 3),
+    ]
+    out = [tuple(r) for r in scorecards.headcount_by_year(_emp(spark, rows), AS_OF).collect()]
+    assert out == [(2023, 1, 0, 0, 1, 1, 0.0), (2024, 1, 1, 1, 1, 0, 100.0)]
+
+
+def test_engagement_by_tenure_band_uses_service_at_the_survey(spark):
+    rows = [
+        (1, D(2020, 6, 15), None, "Active", None, "IT", "Male", 3),
+        (2, D(2000, 1, 1), D(2023, 1, 1), "Terminated", None, "IT", "Male", 3),
         (4, None, None, "Active", None, "IT", "Male", 3),
     ]
     eng = spark.createDataFrame(
-        [(1, 5, 4, None), (1, 3, None, None), (2, None, None, None), (3, 1, 1, 1), (99, 5, 5, 5)],
-        "EmployeeID bigint, EngagementScore int, SatisfactionScore int, WorkLifeBalanceScore int",
+        [
+            # One day short of a year, exactly a year, and three years of service.
+            (1, "14-06-2021", 5, 4, None),
+            (1, "15-06-2021", 3, None, None),
+            (1, "15-06-2023", 1, 2, 3),
+            (2, "01-05-2022", 2, 2, 2),
+            (2, "01-06-2022", 3, 3, 3),
+            # Before the start, without a start, without a date, and by nobody known.
+            (1, "01-01-2020", 5, 5, 5),
+            (4, "01-05-2022", 1, 1, 1),
+            (2, None, 3, 3, 3),
+            (99, "01-05-2022", 5, 5, 5),
+        ],
+        "EmployeeID bigint, SurveyDate string, EngagementScore int, SatisfactionScore int, WorkLifeBalanceScore int",
     )
-    out = {r["tenure_band"]: r for r in scorecards.engagement_by_tenure_band(_emp(spark, rows), eng, AS_OF).collect()}
-    new = out["under 1 year"]
-    assert (new["employees"], new["respondents"], new["avg_engagement"], new["avg_satisfaction"]) == (1, 1, 4.0, 4.0)
-    assert new["avg_work_life_balance"] is None
-    assert out["1-2 years"]["respondents"] == 1 and out["1-2 years"]["avg_engagement"] is None
-    assert out["over 10 years"]["avg_engagement"] == 1.0
-    assert out[None]["employees"] == 1 and out[None]["respondents"] == 0
+    out = [tuple(r) for r in scorecards.engagement_by_tenure_band(_emp(spark, rows), eng).collect()]
+    assert out == [
+        (None, 3, 3, 3.0, 3.0, 3.0),
+        ("under 1 year", 1, 1, 5.0, 4.0, None),
+        ("1-2 years", 1, 1, 3.0, None, None),
+        ("3-5 years", 1, 1, 1.0, 2.0, 3.0),
+        ("over 10 years", 1, 2, 2.5, 2.5, 2.5),
+    ]
