@@ -27,7 +27,7 @@ PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}
 #: White space with the word after it; no piece crosses from a word into white space.
 UNITS = re.compile(r"[\t-\r ]*[^\t-\r ]+|[\t-\r ]+")
 #: Distinct units, and distinct pairs of tokens, a worker remembers before it starts anew.
-REMEMBERED = 700_000
+REMEMBERED = 450_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -49,6 +49,7 @@ class BytePairs:
         self.special = {t["content"]: t["id"] for t in described["added_tokens"]}
         self.token_bytes = {i: as_bytes(t) for t, i in ids.items() if t not in self.special}
         self.token_bytes |= {i: t.encode() for t, i in self.special.items()}
+        self.written_bytes = {str(i): content for i, content in self.token_bytes.items()}
         # Merges in order; the earlier one wins wherever two could apply.
         self.rank: dict[tuple[int, int], int] = {}
         made_of: dict[int, tuple[int, int, int]] = {}
@@ -68,7 +69,6 @@ class BytePairs:
         self.matches.make_automaton()
         self.cut = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.unit_ids = Memo(self._unit)
-        self.unit_bytes: dict[str, bytes] = {}
         self.agreed: dict[int, bool] = {}
 
     @staticmethod
@@ -125,37 +125,33 @@ class BytePairs:
             end = starts[end]
         return ids[::-1]
 
-    def decode_bytes(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.token_bytes.__getitem__, ids))
-
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``, special tokens included."""
-        return self.decode_bytes(ids).decode("utf-8", "replace")
+        return b"".join(map(self.token_bytes.__getitem__, ids)).decode("utf-8", "replace")
 
     def encode(self, text: str) -> list[int]:
         """Ids of a whole text; the strings of special tokens become those tokens."""
-        joined = self.encode_and_decode(text)[0]
-        return [int(i) for i in joined.split(",")] if joined else []
+        return [int(i) for i in self.written_ids(text).split(",") if i]
 
-    def encode_and_decode(self, text: str) -> tuple[str, str]:
-        """The ids of a whole text, joined by commas, and the text that these ids decode to."""
-        ids, decoded = [], []
+    def written_ids(self, text: str) -> str:
+        """The ids of a whole text as decimal numbers joined by commas."""
+        ids = []
         for k, part in enumerate(self.cut.split(text) if self.cut else [text]):
             if k % 2:
                 ids.append(str(self.special[part]))
-                decoded.append(self.token_bytes[self.special[part]])
             elif part:
                 if len(self.unit_ids) > REMEMBERED:
                     self.unit_ids.clear()
-                    self.unit_bytes.clear()
-                units = UNITS.findall(part)
-                ids.append(",".join(map(self.unit_ids.__getitem__, units)))
-                decoded.extend(map(self.unit_bytes.__getitem__, units))
-        return ",".join(ids), b"".join(decoded).decode("utf-8", "replace")
+                ids.append(",".join(map(self.unit_ids.__getitem__, UNITS.findall(part))))
+        return ",".join(ids)
+
+    def read_ids(self, written: str) -> str:
+        """The text that decimal ids joined by commas decode to."""
+        ids = written.split(",") if written else []
+        return b"".join(map(self.written_bytes.__getitem__, ids)).decode("utf-8", "replace")
 
     def _unit(self, unit: str) -> str:
         ids = [i for piece in PIECES.findall(unit) for i in self.encode_piece(piece.encode())]
-        self.unit_bytes[unit] = self.decode_bytes(ids)
         return ",".join(map(str, ids))
 
 
@@ -182,7 +178,7 @@ def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     @F.pandas_udf("array<int>")
     def ids(texts: pd.Series) -> pd.Series:
-        joined = (vocabulary(tokenizer).encode_and_decode(text or "")[0] for text in texts)
+        joined = (vocabulary(tokenizer).written_ids(text or "") for text in texts)
         return pd.Series([np.array(found.split(","), np.int32) if found else [] for found in joined])
 
     return docs.withColumn("ids", ids("text"))
@@ -196,7 +192,9 @@ def round_trip_digests(docs: DataFrame, tokenizer: str) -> DataFrame:
     """
 
     def digest(text: str) -> tuple[int, str, str]:
-        ids, decoded = vocabulary(tokenizer).encode_and_decode(text)
+        pairs = vocabulary(tokenizer)
+        ids = pairs.written_ids(text)
+        decoded = pairs.read_ids(ids)
         n_tokens = ids.count(",") + 1 if ids else 0
         return n_tokens, sha256(ids.encode()).hexdigest(), sha256(decoded.encode()).hexdigest()
 
