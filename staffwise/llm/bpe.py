@@ -68,7 +68,8 @@ class BytePairs:
                 self.matches.add_word(content.decode("latin-1"), (len(content), token))
         self.matches.make_automaton()
         self.cut = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        self.unit_ids = Memo(self._unit)
+        self.unit_ids, self.piece_ids = Memo(self._unit), Memo(self._piece)
+        self.unit_bytes = {str(i): self.token_bytes[i] for i in self.special.values()}
         self.agreed: dict[int, bool] = {}
 
     @staticmethod
@@ -135,24 +136,39 @@ class BytePairs:
 
     def written_ids(self, text: str) -> str:
         """The ids of a whole text as decimal numbers joined by commas."""
-        ids = []
+        return ",".join(self.units(text))
+
+    def units(self, text: str) -> list[str]:
+        """The ids of a whole text, joined by commas within each stretch between white space."""
+        ids: list[str] = []
         for k, part in enumerate(self.cut.split(text) if self.cut else [text]):
             if k % 2:
                 ids.append(str(self.special[part]))
             elif part:
-                if len(self.unit_ids) > REMEMBERED:
-                    self.unit_ids.clear()
-                ids.append(",".join(map(self.unit_ids.__getitem__, UNITS.findall(part))))
-        return ",".join(ids)
+                ids += map(self.unit_ids.__getitem__, UNITS.findall(part))
+        return ids
+
+    def read_units(self, units: list[str]) -> str:
+        """The text that the ids of :meth:`units` decode to."""
+        return b"".join(map(self.unit_bytes.__getitem__, units)).decode("utf-8", "replace")
 
-    def read_ids(self, written: str) -> str:
-        """The text that decimal ids joined by commas decode to."""
-        ids = written.split(",") if written else []
-        return b"".join(map(self.written_bytes.__getitem__, ids)).decode("utf-8", "replace")
+    def forget(self) -> None:
+        """Start anew once too much is remembered; called between texts."""
+        if len(self.unit_ids) > REMEMBERED:
+            self.unit_ids.clear()
+            self.unit_bytes.clear()
+            self.unit_bytes |= {str(i): self.token_bytes[i] for i in self.special.values()}
 
     def _unit(self, unit: str) -> str:
-        ids = [i for piece in PIECES.findall(unit) for i in self.encode_piece(piece.encode())]
-        return ",".join(map(str, ids))
+        # Many units differ only in the signs after a word, so the pieces are remembered too.
+        if len(self.piece_ids) > REMEMBERED:
+            self.piece_ids.clear()
+        ids = ",".join(map(self.piece_ids.__getitem__, PIECES.findall(unit)))
+        self.unit_bytes[ids] = b"".join(map(self.written_bytes.__getitem__, ids.split(",")))
+        return ids
+
+    def _piece(self, piece: str) -> str:
+        return ",".join(map(str, self.encode_piece(piece.encode())))
 
 
 class Memo(dict):
@@ -178,7 +194,9 @@ def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     @F.pandas_udf("array<int>")
     def ids(texts: pd.Series) -> pd.Series:
-        joined = (vocabulary(tokenizer).written_ids(text or "") for text in texts)
+        pairs = vocabulary(tokenizer)
+        pairs.forget()
+        joined = (pairs.written_ids(text or "") for text in texts)
         return pd.Series([np.array(found.split(","), np.int32) if found else [] for found in joined])
 
     return docs.withColumn("ids", ids("text"))
@@ -193,8 +211,9 @@ def round_trip_digests(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     def digest(text: str) -> tuple[int, str, str]:
         pairs = vocabulary(tokenizer)
-        ids = pairs.written_ids(text)
-        decoded = pairs.read_ids(ids)
+        pairs.forget()
+        units = pairs.units(text)
+        ids, decoded = ",".join(units), pairs.read_units(units)
         n_tokens = ids.count(",") + 1 if ids else 0
         return n_tokens, sha256(ids.encode()).hexdigest(), sha256(decoded.encode()).hexdigest()
 
