@@ -27,7 +27,7 @@ PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}
 #: White space with the word after it; no piece crosses from a word into white space.
 UNITS = re.compile(r"[\t-\r ]*[^\t-\r ]+|[\t-\r ]+")
 #: Distinct units, and distinct pairs of tokens, a worker remembers before it starts anew.
-REMEMBERED = 450_000
+REMEMBERED = 150_000
 
 
 def byte_letters() -> dict[str, int]:
