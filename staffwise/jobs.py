@@ -24,14 +24,16 @@ from staffwise.plans import (
     clean,
     dashboard,
     load,
+    managers,
     quality,
     refresh,
     reports,
+    retention,
     scorecards,
 )
 from staffwise.session import lasting_path
 from staffwise.sources.raw import read_raw
-from staffwise.sources.tables import preview_table, publish_files
+from staffwise.sources.tables import preview_table, publish_files, read_table, replace_table
 from staffwise.streaming import jobs as stream_jobs
 
 NAMESPACE = "hr"
@@ -425,12 +427,57 @@ def refresh_dashboard_datasets(spark: SparkSession, source: str) -> DataFrame:
     return refresh.refresh_dashboard_datasets(spark, NAMESPACE)
 
 
+def load_csv_exports(spark: SparkSession, source: str) -> DataFrame:
+    """Load a folder of CSV exports (``employees*.csv`` and so on) and profile the clean tables."""
+    return load.load_csv_exports(spark, source, NAMESPACE)
+
+
+def department_dashboard(spark: SparkSession, source: str) -> DataFrame:
+    """All dashboard figures of Production and Sales, from the clean tables stored for ``source``."""
+    stored = f"{NAMESPACE}_{_folder_key(source)}"
+    emp, eng, trn = (load.stored_or_cleaned(spark, source, t, stored) for t in ("employees", "engagement", "training"))
+    result = retention.department_dashboard(emp, eng, trn, departments=("Production", "Sales"))
+    replace_table(result, "hr_dashboard", "department_dashboard")
+    return read_table(spark, "hr_dashboard", "department_dashboard")
+
+
+# --- retention -------------------------------------------------------------
+
+
+def attrition_drivers(spark: SparkSession, source: str) -> DataFrame:
+    return retention.attrition_drivers(_emp(spark, source))
+
+
+def declining_engagement(spark: SparkSession, source: str) -> DataFrame:
+    return retention.declining_engagement(_emp(spark, source), _eng(spark, source))
+
+
+def pay_to_performance(spark: SparkSession, source: str) -> DataFrame:
+    return retention.pay_to_performance(_emp(spark, source), _raw(spark, source, "payroll"))
+
+
+def rating_change_after_training(spark: SparkSession, source: str) -> DataFrame:
+    return retention.rating_change_after_training(_trn(spark, source), _raw(spark, source, "reviews"))
+
+
+def retention_curve(spark: SparkSession, source: str) -> DataFrame:
+    return retention.retention_curve(_emp(spark, source))
+
+
+def manager_span_and_attrition(spark: SparkSession, source: str) -> DataFrame:
+    return managers.manager_span_and_attrition(_emp(spark, source), _raw(spark, source, "payroll"))
+
+
 # --- streams ---------------------------------------------------------------
 
 
+def _folder_key(source: str) -> str:
+    return sha256(source.rstrip("/").encode()).hexdigest()[:16]
+
+
 def _stream_folders(spark: SparkSession, name: str, source: str) -> tuple[str, str]:
     """Output and progress of a stream, the same for a landing folder in every session."""
-    home = lasting_path(spark, "streams", name, sha256(source.rstrip("/").encode()).hexdigest()[:16])
+    home = lasting_path(spark, "streams", name, _folder_key(source))
     return f"{home}/output", f"{home}/checkpoint"
 
 

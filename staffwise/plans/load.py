@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffwise.plans import clean, quality
-from staffwise.sources.raw import RAW_TABLES, read_raw
-from staffwise.sources.tables import Layout, read_table, replace_table
+from staffwise.sources.raw import RAW_TABLES, export_pattern, load_csv, read_raw
+from staffwise.sources.tables import Layout, read_table, replace_table, table_exists
 
 NAMESPACE = "hr"
 
@@ -120,3 +120,44 @@ def write_results(
     """Write each result as a table of ``namespace``; ``table_name, number_rows`` back."""
     written = {name: _write(spark, df, name, namespace) for name, df in results.items()}
     return quality.table_row_counts(written).orderBy(F.col("table_name"))
+
+
+def load_csv_exports(spark: SparkSession, landing: str, namespace: str = NAMESPACE) -> DataFrame:
+    """Clean the CSV exports of a folder, write the four clean tables and profile their columns."""
+    written = {}
+    for table in RAW_TABLES:
+        cleaned = clean.CLEANERS[table](load_csv(spark, export_pattern(landing, table, "csv"), table))
+        written[table] = _write(spark, cleaned, table, namespace, layouts(spark)[table])
+    return quality.column_profile(written)
+
+
+def stored_or_cleaned(spark: SparkSession, landing: str, table: str, namespace: str) -> DataFrame:
+    """The stored clean table, cleaned from the export and stored first if there is none."""
+    if table_exists(spark, namespace, table):
+        return read_table(spark, namespace, table)
+    return _write(spark, clean.CLEANERS[table](read_raw(spark, landing, table)), table, namespace, layouts(spark)[table])
+
+
+def apply_employee_export(spark: SparkSession, export: DataFrame, namespace: str = NAMESPACE) -> DataFrame:
+    """Bring the stored employee table up to date with a newer clean export; the changes made.
+
+    New employees are added, those that differ in any column are overwritten and the rest stay.
+    The changes are kept as the table ``employee_changes``. It is written first and the employee
+    table is replaced in one step, so a job stopped midway leaves the old table and can run again.
+    """
+    columns = export.columns
+    stored = read_table(spark, namespace, "employees").select(columns)
+    new = export.select("EmpID", F.struct(*columns).alias("new"))
+    old = stored.select("EmpID", F.struct(*columns).alias("old"))
+    both = new.join(old, "EmpID", "full")
+    changes = both.where(F.col("new").isNotNull() & ~F.col("new").eqNullSafe(F.col("old"))).select(
+        "EmpID",
+        F.when(F.col("old").isNull(), "added").otherwise("changed").alias("change"),
+        F.col("old.EmployeeStatus").alias("old_status"),
+        F.col("new.EmployeeStatus").alias("new_status"),
+        "new.ExitDate",
+    )
+    log = _write(spark, changes, "employee_changes", namespace)
+    updated = both.select(F.coalesce("new", "old").alias("row")).select("row.*")
+    replace_table(updated, namespace, "employees", layouts(spark)["employees"])
+    return log

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
@@ -194,3 +196,26 @@ def employee_validation_flags(emp_with_raw_exit: DataFrame) -> DataFrame:
     for c in names:
         any_flag = F.col(c) if any_flag is None else (any_flag | F.col(c))
     return flags.where(any_flag)
+
+
+def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows, filled values and distinct values of every column, per table.
+
+    Null and empty text are not filled. Each table is read once; equal values are merged
+    before they are shuffled.
+    """
+    profiles = []
+    for name, df in tables.items():
+        cells = F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in df.columns))
+        values = df.select(F.inline(cells)).groupBy("column_name", "value").agg(F.count("*").alias("n"))
+        # A row of zeros per column, so that an empty table is listed too.
+        zeros = df.sparkSession.createDataFrame([(c, None, 0) for c in df.columns], values.schema)
+        filled = F.coalesce(F.col("value") != "", F.lit(False))
+        profiles.append(
+            values.unionByName(zeros).groupBy(F.lit(name).alias("table_name"), "column_name").agg(
+                F.sum("n").alias("number_rows"),
+                F.sum(F.when(filled, F.col("n")).otherwise(0)).alias("filled"),
+                F.count_if(filled).alias("distinct_values"),
+            )
+        )
+    return reduce(DataFrame.unionByName, profiles)

@@ -9,6 +9,7 @@ loudly instead of silently changing the meaning of a column.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 RAW_SCHEMAS: dict[str, T.StructType] = {
@@ -70,6 +71,12 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
 
 RAW_TABLES = tuple(RAW_SCHEMAS)
 
+# Exports that reports read as delivered; they have no clean table.
+HISTORY_SCHEMAS = {
+    "reviews": "employee_id bigint, review_date string, rating bigint",
+    "payroll": "employee_id bigint, manager_id bigint, annual_salary double",
+}
+
 
 def export_pattern(landing: str, table: str, suffix: str = "parquet") -> str:
     """Glob matching every export file of ``table`` in a landing folder."""
@@ -78,7 +85,8 @@ def export_pattern(landing: str, table: str, suffix: str = "parquet") -> str:
 
 def read_raw(spark: SparkSession, landing: str, table: str) -> DataFrame:
     """Read every Parquet export of ``table`` from ``landing`` with its declared schema."""
-    return spark.read.schema(RAW_SCHEMAS[table]).parquet(export_pattern(landing, table))
+    schema = RAW_SCHEMAS.get(table) or HISTORY_SCHEMAS[table]
+    return spark.read.schema(schema).parquet(export_pattern(landing, table))
 
 
 def read_all_raw(spark: SparkSession, landing: str) -> dict[str, DataFrame]:
@@ -91,13 +99,15 @@ def load_csv(spark: SparkSession, path: str, table: str | None = None) -> DataFr
     Without ``table`` every column is read as text, as the export delivers it. With
     ``table`` the raw column names are matched to the declared schema (header text
     such as ``"Employee ID"`` or a byte-order-marked ``"\\ufeffEmpID"`` maps to
-    ``employee_id``) and values are cast with ``try_cast``.
+    ``employee_id``) and values are cast with ``try_cast``. Quoted text may hold commas,
+    doubled quotes and line breaks; an empty field is null.
     """
-    df = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    options = {"header": True, "inferSchema": False, "multiLine": True, "escape": '"', "emptyValue": ""}
+    df = spark.read.options(**options).csv(path)
+    df = df.select(*(F.nullif(df[f"`{c}`"], F.lit("")).alias(c) for c in df.columns))
     df = df.toDF(*[strip_header_bom(c) for c in df.columns])
     if table is None:
         return df
-    from pyspark.sql import functions as F
 
     schema = RAW_SCHEMAS[table]
     by_key = {_header_key(c): c for c in df.columns}

@@ -125,7 +125,11 @@ def publish_files(spark: SparkSession, namespace: str, name: str, folder: str) -
 
 
 def table_exists(spark: SparkSession, namespace: str, name: str) -> bool:
-    return spark.catalog.tableExists(f"{_check(namespace)}.{_check(name)}")
+    """Whether the catalog or the warehouse has a complete version of the table."""
+    ns, nm = _check(namespace), _check(name)
+    if not spark.catalog.tableExists(f"{ns}.{nm}"):
+        _adopt_newest(spark, ns, nm)
+    return spark.catalog.tableExists(f"{ns}.{nm}")
 
 
 def write_clustered(
