@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
@@ -45,18 +43,10 @@ def parse_audit(df: DataFrame, table: str, cols: Iterable[str]) -> DataFrame:
     One pass over the table; a missing raw value counts as failed.
     """
     cols = list(cols)
-    agg = df.agg(
-        F.count(F.lit(1)).alias("_total"), *[F.count(c).alias(f"_ok_{c}") for c in cols]
-    )
-    return _stack(
-        agg.select(
-            F.lit(table).alias("table_name"),
-            F.lit(c).alias("column_name"),
-            F.col("_total").alias("total"),
-            F.col(f"_ok_{c}").alias("converted"),
-            (F.col("_total") - F.col(f"_ok_{c}")).alias("failed"),
-        )
-        for c in cols
+    counts = df.agg(F.count(F.lit(1)).alias("total"), *(F.count(c).alias(c) for c in cols))
+    pairs = F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).alias("converted")) for c in cols))
+    return counts.select(F.lit(table).alias("table_name"), "total", F.inline(pairs)).select(
+        "table_name", "column_name", "total", "converted", (F.col("total") - F.col("converted")).alias("failed")
     )
 
 
@@ -105,24 +95,31 @@ def referential_integrity(parent: DataFrame, key: str, children: Mapping[str, tu
 
 
 def length_violations(clean: Mapping[str, DataFrame], widths=COLUMN_WIDTHS) -> DataFrame:
-    """Clean values longer than their declared width, one row per distinct value."""
+    """Clean values longer than their declared width, one row per distinct value.
+
+    Each table is read once, and only values that are too long leave the scan.
+    """
     parts = []
     for table, limits in widths.items():
         if table not in clean:
             continue
-        df = clean[table]
-        for col, width in limits.items():
-            bad = df.where(F.length(F.col(col)) > width)
-            parts.append(
-                bad.groupBy(F.col(col).alias("value")).agg(F.count(F.lit(1)).alias("rows")).select(
-                    F.lit(table).alias("table_name"),
-                    F.lit(col).alias("column_name"),
-                    "value",
-                    F.length("value").cast("int").alias("value_length"),
-                    F.lit(width).cast("int").alias("max_length"),
-                    "rows",
-                )
+        cells = F.array(
+            *(
+                F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"), F.lit(width).cast("int").alias("max_length"))
+                for c, width in limits.items()
             )
+        )
+        long = clean[table].select(F.inline(F.filter(cells, lambda c: F.length(c["value"]) > c["max_length"])))
+        parts.append(
+            long.groupBy("column_name", "value", "max_length").agg(F.count(F.lit(1)).alias("rows")).select(
+                F.lit(table).alias("table_name"),
+                "column_name",
+                "value",
+                F.length("value").cast("int").alias("value_length"),
+                "max_length",
+                "rows",
+            )
+        )
     return _stack(parts)
 
 
@@ -218,4 +215,4 @@ def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
                 F.count_if(filled).alias("distinct_values"),
             )
         )
-    return reduce(DataFrame.unionByName, profiles)
+    return _stack(profiles)
