@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    python -m staffwise JOB SOURCE [--show N] [--write NAMESPACE.TABLE]
+    python -m staffwise JOB SOURCE [--show N] [--write NAMESPACE.TABLE] [--departments NAME ...]
     spark-submit staffwise/__main__.py JOB SOURCE --write hr_reports.executive_summary
 
 ``JOB`` is a function of :mod:`staffwise.jobs` and ``SOURCE`` the folder of raw
@@ -26,7 +26,7 @@ def job_names() -> list[str]:
         if inspect.isfunction(fn)
         and fn.__module__ == jobs.__name__
         and not name.startswith("_")
-        and list(inspect.signature(fn).parameters) == ["spark", "source"]
+        and list(inspect.signature(fn).parameters)[:2] == ["spark", "source"]
     )
 
 
@@ -36,14 +36,19 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("source", help="folder of raw exports")
     parser.add_argument("--show", type=int, metavar="N", help="print the first N rows")
     parser.add_argument("--write", metavar="NAMESPACE.TABLE", help="store the result as a table")
+    parser.add_argument("--departments", nargs="+", metavar="NAME", help="keep these departments, where the job can")
     args = parser.parse_args(argv)
 
     from staffwise import jobs
     from staffwise.session import build_session
     from staffwise.sources.tables import replace_table
 
+    job = getattr(jobs, args.job)
+    options = {"departments": args.departments} if args.departments else {}
+    if options.keys() - inspect.signature(job).parameters.keys():
+        parser.error(f"{args.job} does not take --departments")
     spark = build_session(f"staffwise-{args.job}")
-    result = getattr(jobs, args.job)(spark, args.source)
+    result = job(spark, args.source, **options)
     if args.write:
         namespace, _, table = args.write.partition(".")
         if not table:

@@ -422,9 +422,10 @@ def build_report_tables(spark: SparkSession, source: str) -> DataFrame:
     return refresh.build_report_tables(spark, NAMESPACE)
 
 
-def refresh_dashboard_datasets(spark: SparkSession, source: str) -> DataFrame:
+def refresh_dashboard_datasets(spark: SparkSession, source: str, departments: list[str] | None = None) -> DataFrame:
+    """Write every dashboard dataset, for the given departments or for all."""
     load.load_clean_tables(spark, source, NAMESPACE)
-    return refresh.refresh_dashboard_datasets(spark, NAMESPACE)
+    return refresh.refresh_dashboard_datasets(spark, NAMESPACE, departments=departments)
 
 
 def load_csv_exports(spark: SparkSession, source: str) -> DataFrame:

@@ -24,3 +24,12 @@ def test_show_and_write(spark, data_root, capsys):
 def test_unknown_job_is_refused(data_root):
     with pytest.raises(SystemExit):
         main(["no_such_job", f"{data_root}/sf0.001"])
+
+
+def test_departments_reach_the_refresh_and_no_other_job(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    assert main(["refresh_dashboard_datasets", folder, "--departments", "Sales"]) == 0
+    rows = read_table(spark, "hr_dashboard", "headcount_by_department").collect()
+    assert [r["DepartmentType"] for r in rows] == ["Sales"]
+    with pytest.raises(SystemExit):
+        main(["workforce_kpis", folder, "--departments", "Sales"])
