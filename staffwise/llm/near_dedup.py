@@ -91,22 +91,32 @@ def _estimate(a: Column, b: Column) -> Column:
     return 1 - reduce(Column.__add__, map(unequal, range(LANES))) / MINIMA * (4 / 3)
 
 
-def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _both(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) with the row of ``rows`` that belongs to each, as ``x`` and ``y``."""
+    row = F.struct(*(c for c in rows.columns if c != "rep"))
+    left, right = rows.select(F.col("rep").alias("a"), row.alias("x")), rows.select(F.col("rep").alias("b"), row.alias("y"))
+    return pairs.join(left, "a").join(right, "b")
+
+
+def _similar(x: Column, y: Column, percent: int) -> Column:
+    """Whether sizes and signatures leave it possible that two sets overlap by ``percent``."""
+    sizes = 100 * F.least(x.n_shingles, y.n_shingles) >= percent * F.greatest(x.n_shingles, y.n_shingles)
+    return sizes & (_estimate(x.lanes, y.lanes) >= percent / 100 - SLACK)
+
+
+def _confirm(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose full sets overlap by ``percent`` of their union or more."""
 
     def overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = []
             for x, y in zip(batch.column(2), batch.column(3), strict=True):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
+                x, y = shingles(x.as_py(), words), shingles(y.as_py(), words)
                 shared = len(x) + len(y) - len(np.union1d(x, y))
                 linked.append(100 * shared >= percent * (len(x) + len(y) - shared))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b"))
-    rows = pairs.select("a", "b").join(left, "a").join(right, "b").select("a", "b", "set_a", "set_b")
-    return rows.mapInArrow(overlap, "a long, b long")
+    return _both(pairs, texts).select("a", "b", "x.text", F.col("y.text").alias("other")).mapInArrow(overlap, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -129,38 +139,32 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         .agg(F.min("doc_id").alias("rep"), F.min_by(F.struct("lanes", "bands"), "doc_id").alias("signature"))
     )
     classes = stored(classes, "classes")
-    rows = classes.select("rep", F.posexplode("signature.bands").alias("number", "band"))
+    known = classes.select("rep", "n_shingles", "signature.*")
+    rows = known.select("rep", F.posexplode("bands").alias("number", "band"))
     shared = rows.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
     buckets = stored(rows.join(shared, "band"), "buckets")
-
     fame = buckets.groupBy("rep").agg(F.sum("members").alias("fame"))
-    known = classes.select("rep", "n_shingles", "signature.*").join(fame, "rep")
-    members = stored(buckets.select("number", "band", "rep").join(known, "rep"), "members")
-    wanted = fame.select(F.col("rep").alias("doc_id"))
-    sets = stored(_sets(docs, wanted, words), "shingles")
-
-    centres = members.groupBy("band").agg(F.max_by(F.struct("rep", "n_shingles", "lanes"), F.struct("fame", -F.col("rep"))).alias("c"))
-    similar = lambda a, b: (
-        (100 * F.least(a.n_shingles, b.n_shingles) >= percent * F.greatest(a.n_shingles, b.n_shingles))
-        & (_estimate(a.lanes, b.lanes) >= percent / 100 - SLACK)
-    )
-    stars = members.join(centres, "band").where("rep <> c.rep")
-    stars = stars.withColumn("m", F.struct("rep", "n_shingles", "lanes")).where(similar(F.col("m"), F.col("c")))
-    stars = stars.select(F.least("rep", "c.rep").alias("a"), F.greatest("rep", "c.rep").alias("b")).distinct()
-    links = stored(_confirm(stars, sets, percent), "confirmed")
+    centres = buckets.join(fame, "rep").groupBy("band").agg(F.max_by("rep", F.struct("fame", -F.col("rep"))).alias("centre"))
+    members = stored(buckets.join(centres, "band").where("rep <> centre"), "members")
+    texts = stored(_texts(docs, fame), "texts")
+
+    stars = members.select(F.least("rep", "centre").alias("a"), F.greatest("rep", "centre").alias("b")).distinct()
+    stars = _both(stars, known.drop("bands")).where(_similar(F.col("x"), F.col("y"), percent)).select("a", "b")
+    links = stored(_confirm(stars, texts, words, percent), "confirmed")
     groups = components(links)
 
-    # What is left: pairs in one bucket that the stars did not bring together.
-    placed = members.join(groups.withColumnRenamed("node", "rep"), "rep", "left").withColumn("component", F.coalesce("component", "rep"))
+    # What is left: pairs in one bucket, neither of them its centre, that the stars did not bring together.
+    placed = members.where("members > 2").join(groups.withColumnRenamed("node", "rep"), "rep", "left")
+    placed = placed.select("number", "band", "rep", F.coalesce("component", "rep").alias("component"))
     split = placed.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
-    placed = placed.join(split.select("band"), "band", "left_semi").select("number", "band", "component", F.struct("rep", "n_shingles", "lanes", "bands").alias("m"))
-    placed = stored(placed, "apart")
+    placed = placed.join(split.select("band"), "band", "left_semi").join(known, "rep")
+    placed = stored(placed.select("number", "band", "component", F.struct("rep", "n_shingles", "lanes", "bands").alias("m")), "apart")
     x, y = placed.alias("x"), placed.alias("y")
     apart = (F.col("x.band") == F.col("y.band")) & (F.col("x.m.rep") < F.col("y.m.rep")) & (F.col("x.component") != F.col("y.component"))
     # A pair comes from the first of the bands it shares, and from no other.
     once = F.coalesce(*(F.when(F.col("x.m.bands")[k] == F.col("y.m.bands")[k], k) for k in range(BANDS))) == F.col("x.number")
-    rest = x.join(y, apart & similar(F.col("x.m"), F.col("y.m")) & once).select(F.col("x.m.rep").alias("a"), F.col("y.m.rep").alias("b"))
-    more = stored(_confirm(rest, sets, percent), "confirmed")
+    rest = x.join(y, apart & _similar(F.col("x.m"), F.col("y.m"), percent) & once).select(F.col("x.m.rep").alias("a"), F.col("y.m.rep").alias("b"))
+    more = stored(_confirm(rest, texts, words, percent), "confirmed")
     if not more.isEmpty():
         groups = components(links.unionByName(more))
 
@@ -174,16 +178,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     )
 
 
-def _sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """The full sets of the wanted documents, as sorted numbers of eight bytes."""
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            packed = [shingles(text.as_py(), words).tobytes() for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], names=["doc_id", "shingles"])
-
-    rows = docs.select(F.col("doc_id").cast("long"), "text").join(wanted.hint("merge"), "doc_id", "left_semi")
-    return rows.mapInArrow(pack, "doc_id long, shingles binary")
+def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One text for each ``rep`` in ``wanted``."""
+    rows = docs.select(F.col("doc_id").cast("long").alias("rep"), "text")
+    return rows.join(wanted.select("rep").hint("merge"), "rep", "left_semi").dropDuplicates(["rep"])
 
 
 def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
