@@ -1,29 +1,19 @@
-"""Benchmark items that leaked into documents, found by fingerprints of item-sized windows.
+"""Benchmark items that leaked into documents, found by their rarest shingles.
 
 Everything is a DataFrame expression. A window can only resemble an item if it shares one of
 its shingles, so windows of an item's size are laid where a shared shingle says the item would
-begin. Each window gets a 64-bit SimHash. The fingerprints are searched through five blocks of
-bits: two within 14 bits of each other differ by two bits at most in some block, so looking up
-every value within two bits of each block finds all of them. The weighted shingles of the pairs
-found then decide.
+begin. A window that reaches the threshold shares so many shingles with the item that one of the
+item's rarest must be among them, so looking those up finds every such pair. The weighted shingles
+of the pairs found then decide.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffwise.llm.storage import stored
 
-#: First bit and width of each block of the fingerprint.
-BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
-#: Bits that may differ within a block, and so within a whole fingerprint.
-FLIPS = 2
-RADIUS = len(BLOCKS) * (FLIPS + 1) - 1
-
-
 def words_of(text: str) -> Column:
     """Words of a text column in lower case; white space separates them."""
     trimmed = F.btrim(F.lower(text), F.lit(" \t\n\x0b\f\r"))
@@ -36,20 +26,16 @@ def shingles_of(words: str, size: int) -> Column:
     return F.expr(f"if(size({words}) >= {size}, transform(sequence(0, size({words}) - {size}), i -> xxhash64({run})), array())")
 
 
-def simhash_of(shingles: str) -> Column:
-    """Each bit is the majority among the shingles; a repeated one weighs as often as it occurs."""
-    ones = f"aggregate({shingles}, 0, (n, h) -> n + cast(shiftright(h, b) & 1L as int))"
-    return F.expr(f"aggregate(sequence(0, 63), 0L, (bits, b) -> bits | if(2 * {ones} > size({shingles}), shiftleft(1L, b), 0L))")
-
+def _rarest(items: DataFrame, threshold: float) -> DataFrame:
+    """Shingles of each item, the rarest first, of which a window at the threshold has one or more.
 
-def _blocks(fingerprint: str) -> Column:
-    part = lambda first, width: f"shiftrightunsigned({fingerprint}, {first}) & {(1 << width) - 1}L"
-    return F.expr("array(" + ", ".join(part(*block) for block in BLOCKS) + ")")
-
-
-def _nearby(width: int) -> list[int]:
-    """Values that flip at most :data:`FLIPS` bits of a block."""
-    return [sum(1 << bit for bit in bits) for n in range(FLIPS + 1) for bits in combinations(range(width), n)]
+    The two share ``threshold`` times the item's shingles at least, so the rest are too few.
+    """
+    each = items.select("item", F.size("item_shingles").alias("total"), F.explode("item_shingles").alias("shingle"))
+    each = each.join(each.groupBy("shingle").agg(F.count("*").alias("times")), "shingle")
+    place = F.row_number().over(Window.partitionBy("item").orderBy("times", "shingle"))
+    # A little less than the product, so that rounding never leaves a shingle out.
+    return each.withColumn("place", place).where(F.col("place") <= F.col("total") - F.ceil(F.col("total") * threshold - 1e-6) + 1)
 
 
 def _similarity(a: str, b: str) -> Column:
@@ -69,7 +55,8 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8,
     """
     items = benchmark.where("item_id is not null").select("item_id", words_of("text").alias("words"))
     items = items.select("item_id", F.size("words").alias("length"), shingles_of("words", size).alias("item_shingles"))
-    items = stored(items.where("size(item_shingles) > 0").withColumn("item_print", simhash_of("item_shingles")), "items")
+    # Numbered, since an id may stand for several texts.
+    items = stored(items.where("size(item_shingles) > 0").withColumn("item", F.monotonically_increasing_id()), "items")
 
     # Written to a table so that Spark knows its size: small ones are broadcast, others shuffled.
     seeds = items.select("length", F.posexplode("item_shingles").alias("offset", "shingle")).distinct()
@@ -81,17 +68,12 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8,
     start = F.greatest(F.col("at") - F.col("offset"), F.lit(0))
     end = F.col("at") - F.col("offset") + F.col("length")
     windows = hits.select("doc_id", start.alias("start"), F.slice("words", start + 1, end - start).alias("window")).distinct()
-    windows = windows.select("doc_id", "start", shingles_of("window", size).alias("shingles"))
-    windows = stored(windows.withColumn("print", simhash_of("shingles")), "windows")
-
-    near = F.array(*(F.array(*map(F.lit, _nearby(width))) for _, width in BLOCKS))
-    index = items.select("item_id", "item_print", F.posexplode(_blocks("item_print")).alias("block", "value"))
-    index = index.select("item_id", "item_print", "block", "value", F.explode(near[F.col("block")]).alias("flip"))
-    index = index.withColumn("value", F.col("value").bitwiseXOR(F.col("flip"))).drop("flip")
-    looked_up = windows.select("doc_id", "start", "print", F.posexplode(_blocks("print")).alias("block", "value"))
-    pairs = looked_up.join(index, ["block", "value"]).where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
-    pairs = pairs.select("doc_id", "start", "print", "item_id").distinct().join(windows, ["doc_id", "start", "print"])
-    pairs = pairs.join(items.select("item_id", "item_shingles"), "item_id")
+    windows = stored(windows.select("doc_id", "start", shingles_of("window", size).alias("shingles")), "windows")
+
+    rarest = stored(_rarest(items, threshold).select("item", "shingle").distinct(), "rarest-shingles")
+    looked_up = windows.select("doc_id", "start", "shingles", F.explode(F.array_distinct("shingles")).alias("shingle"))
+    pairs = looked_up.join(rarest, "shingle").select("doc_id", "start", "shingles", "item").distinct()
+    pairs = pairs.join(items.select("item", "item_id", "item_shingles"), "item")
     scored = pairs.withColumn("similarity", _similarity("shingles", "item_shingles")).where(F.col("similarity") >= threshold)
     best = F.max(F.struct("similarity", (-F.col("start")).alias("start")))
     return scored.groupBy("doc_id", "item_id").agg(best.alias("best")).select(

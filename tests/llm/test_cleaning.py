@@ -42,6 +42,17 @@ def test_leaks_are_found_with_small_changes_and_nothing_else(spark, table):
     assert leaked_items(table([]), benchmark).count() == 0
 
 
+def test_every_leak_just_above_the_threshold_is_found(spark, table):
+    rng = random.Random(7)
+    items = [words(rng, 50) for _ in range(300)]
+    # One changed word takes 5 of 46 shingles from either side: 41 / 51 is just above 0.8.
+    docs = [(i, " ".join([*words(rng, 20), *w[:25], "other", *w[26:], *words(rng, 20)])) for i, w in enumerate(items)]
+    # The last item's id also stands for another text.
+    rows = [*((i, " ".join(w)) for i, w in enumerate(items)), (299, " ".join(words(rng, 50)))]
+    found = leaked_items(table(docs), spark.createDataFrame(rows, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.similarity) for r in found} == {(i, i, 41 / 51) for i in range(300)}
+
+
 def test_conversations_read_back_as_they_were(spark):
     # Made-up turns; some try to pass for control strings of the template.
     turns = [
