@@ -3,6 +3,7 @@
 Every element outside the article is hashed with all it holds. Spark counts the hashes per host;
 what recurs on many pages of a host is part of its template and is deleted with everything in it.
 Elements that are never main text by their tag or class go as well, and the rest is the text.
+What encloses an article never takes it along.
 """
 
 from __future__ import annotations
@@ -44,11 +45,15 @@ MAIN = frozenset({"article", "main"})
 class Element:
     """An open element: where it starts, and what follows for the text in it."""
 
-    __slots__ = ("blocks", "dropped", "main", "start", "tag")
+    __slots__ = ("blocks", "dropped", "main", "start", "tag", "wraps")
 
     def __init__(self, tag: str, start: int, attributes: str, parent: Element | None, blocks: int) -> None:
         self.tag, self.start, self.blocks = tag, start, blocks
-        self.main = tag in MAIN or (parent is not None and parent.main)
+        within = parent is not None and parent.main
+        self.main = self.wraps = tag in MAIN or within  # wraps: whether it holds, or is in, an article
+        if self.main and not within:
+            self.dropped = False  # whatever it and the elements around it are called
+            return
         self.dropped = (parent is not None and parent.dropped) or tag in ASIDE or (tag == "header" and not self.main)
         if attributes and not self.dropped and tag not in ("html", "body"):
             found = " ".join(NAMES.findall(attributes)).lower()
@@ -111,7 +116,9 @@ class Page:
 
     def _pop(self, at: int) -> str:
         element = self._open.pop()
-        if not element.main and element.tag in BLOCK and element.blocks < len(self.blocks) and element.tag not in ("html", "body"):
+        if element.wraps and self._open:
+            self._open[-1].wraps = True
+        if not element.wraps and element.tag in BLOCK and element.blocks < len(self.blocks) and element.tag not in ("html", "body"):
             subtree = xxhash.xxh3_64_intdigest(self._html[element.start : at].encode("utf-8", "surrogatepass"))
             self.subtrees.append((subtree - (1 << 63), element.blocks, len(self.blocks)))
         return element.tag

@@ -93,6 +93,16 @@ def test_template_of_a_site_goes_and_articles_stay(spark):
     assert found == expected | {(30, ""), (31, "plain text"), (31, "")}
 
 
+def test_articles_stay_in_any_wrapper(spark):
+    menu = "<div>Home</div>"
+    wrapped = lambda name: f"<body><div {name}>{menu}<section><article><p>Same text</p><div class='share'>tweet</div></article></section></div></body>"
+    names = ["id='page'"] * 8 + ["class='with-sidebar'"] * 8
+    rows = [(k, "http://a.example/", wrapped(name)) for k, name in enumerate(names)]
+    rows.append((16, "http://a.example/", "<form><main class='has-sidebar'>Text</main></form>"))
+    found = main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {**{k: "Same text" for k in range(16)}, 16: "Text"}
+
+
 def test_broken_markup_gives_text():
     assert Page("a < b <p>c<!-- x <p>d").text(set()) == "a < b\nc"
     assert Page("<ul><li>a<li>b</ul></div></p>e").text(set()) == "a\nb\ne"
