@@ -1,7 +1,7 @@
 """Main text of web pages, without the template of their site.
 
 Every element outside the article is hashed with all it holds. Spark counts the hashes per host;
-what recurs on many pages of a host is part of its template and is deleted with everything in it.
+what recurs on several pages of a host is part of its template and is deleted with everything in it.
 Elements that are never main text by their tag or class go as well, and the rest is the text.
 What encloses an article never takes it along.
 """
@@ -131,11 +131,15 @@ class Page:
             # Dropped blocks stay in the list, empty, for the subtrees that count them.
             self.blocks.append(("" if inside and inside.dropped else text, bool(inside and inside.main)))
 
+    @property
+    def has_article(self) -> bool:
+        return any(main for _, main in self.blocks)
+
     def text(self, template: set[int]) -> str:
         """Main text: of the article if there is one, else of what the template leaves."""
         gone = {k for subtree, a, b in self.subtrees if subtree in template for k in range(a, b)}
         left = [(text, main) for k, (text, main) in enumerate(self.blocks) if k not in gone and text]
-        only_main = any(main for _, main in self.blocks)
+        only_main = self.has_article
         return "\n".join(text for text, main in left if main or not only_main)
 
 
@@ -144,27 +148,9 @@ def host_of(url: str) -> F.Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^(?:[a-zA-Z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1))
 
 
-def site_templates(pages: DataFrame, share: float = 0.05, least: int = 5) -> DataFrame:
-    """Per host, the hashes of subtrees found on ``share`` of its pages, and on ``least`` pages or more.
-
-    The share bounds the list: a host has at most ``1 / share`` times the subtrees of one page.
-    """
-
-    def subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hosts, found = [], []
-            for host, html in zip(batch.column(0), batch.column(1), strict=True):
-                own = {subtree for subtree, *_ in Page(html.as_py() or "").subtrees}
-                hosts += [host.as_py()] * (len(own) + 1)
-                found += [None, *own]  # a null counts the page itself
-            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(found, pa.int64())], names=["host", "subtree"])
-
-    rows = pages.select(host_of("url").alias("host"), "html").mapInArrow(subtrees, "host string, subtree long")
-    counts = stored(rows.groupBy("host", "subtree").agg(F.count("*").alias("pages")), "subtrees")
-    total = counts.where("subtree is null").select("host", F.col("pages").alias("total"))
-    many = (F.col("pages") >= least) & (F.col("pages") >= share * F.col("total"))
-    frequent = counts.where(F.col("subtree").isNotNull() & (F.col("pages") >= least)).join(total, "host").where(many)
-    return frequent.groupBy("host").agg(F.collect_list("subtree").alias("template"))
+def site_templates(subtrees: DataFrame, least: int = 5) -> DataFrame:
+    """The ``host`` and ``subtree`` pairs that ``least`` pages or more have, whatever the size of the host."""
+    return subtrees.groupBy("host", "subtree").agg(F.count("*").alias("pages")).where(F.col("pages") >= least).drop("pages")
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -175,16 +161,34 @@ def main_text(pages: DataFrame) -> DataFrame:
     a host share one template. Repeated rows repeat; an empty table gives no rows.
     """
 
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, left, found = [], [], []
+            for html in batch.column(2):
+                page = Page(html.as_py() or "")
+                # An article is the text whatever the template; other pages wait for it.
+                done = page.has_article or not page.subtrees
+                texts.append(page.text(set()) if done else None)
+                left.append(None if done else html.as_py())
+                found.append(list({subtree for subtree, *_ in page.subtrees}))
+            arrays = [batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(left, pa.string())]
+            yield pa.RecordBatch.from_arrays([*arrays, pa.array(found, pa.list_(pa.int64()))], names=["page", "host", "text", "html", "subtrees"])
+
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = zip(batch.column(1), batch.column(2), strict=True)
-            texts = [Page(html.as_py() or "").text(set(template.as_py() or ())) for html, template in rows]
+            texts = [Page(html.as_py()).text(set(template.as_py() or ())) for html, template in rows]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], names=["page", "text"])
 
-    # A table of known size: Spark broadcasts it while it is small.
-    templates = stored(site_templates(pages).coalesce(1), "templates")
-    rows = pages.select(F.struct("page_id", "url").alias("page"), "html", host_of("url").alias("host"))
-    rows = rows.join(templates, "host", "left").select("page", "html", "template")
+    rows = pages.select(F.struct("page_id", "url").alias("page"), host_of("url").alias("host"), "html")
     kind = rows.schema["page"].dataType.simpleString()
-    found = rows.mapInArrow(extract, f"page {kind}, text string")
+    rows = rows.mapInArrow(read, f"page {kind}, host string, text string, html string, subtrees array<long>")
+    rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "pages")
+    templates = stored(site_templates(rows.select("host", F.explode("subtrees").alias("subtree"))), "templates")
+
+    open_rows = rows.where("html is not null")
+    gone = open_rows.select("row", "host", F.explode("subtrees").alias("subtree")).join(templates, ["host", "subtree"])
+    gone = gone.groupBy("row").agg(F.collect_list("subtree").alias("template"))
+    cleaned = open_rows.join(gone, "row", "left").select("page", "html", "template").mapInArrow(extract, f"page {kind}, text string")
+    found = rows.where("html is null").select("page", "text").unionByName(cleaned)
     return found.select("page.*", "text", F.length("text").cast("long").alias("n_chars"))

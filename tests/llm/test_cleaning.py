@@ -103,6 +103,13 @@ def test_articles_stay_in_any_wrapper(spark):
     assert {r.page_id: r.text for r in found} == {**{k: "Same text" for k in range(16)}, 16: "Text"}
 
 
+def test_menu_of_one_section_of_a_large_host_goes(spark):
+    page = lambda k: f"<body>{'<div>Section menu</div>' if k < 6 else ''}<p>Text {k}</p></body>"
+    rows = [(k, "http://a.example/", page(k)) for k in range(200)]
+    found = main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {k: f"Text {k}" for k in range(200)}
+
+
 def test_broken_markup_gives_text():
     assert Page("a < b <p>c<!-- x <p>d").text(set()) == "a < b\nc"
     assert Page("<ul><li>a<li>b</ul></div></p>e").text(set()) == "a\nb\ne"
