@@ -8,12 +8,17 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffwise.llm.storage import stored
 
 
+def digest_of(text: str) -> Column:
+    """SHA-256 of a text column; a null text counts as empty."""
+    return F.unhex(F.sha2(F.coalesce(F.col(text), F.lit("")), 256))
+
+
 class DigestIndex:
     """Digests of all texts accepted so far, each with the id of the row that stays."""
 
@@ -34,10 +39,24 @@ class DigestIndex:
         ``kept`` and ``text_sha256``. Rows without an id stay only when no row of
         their text has one. An empty batch gives no rows.
         """
-        rows = docs.select(
-            F.col(id_col).alias("doc_id"),
-            F.unhex(F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256)).alias("digest"),
+        rows = docs.select(F.col(id_col).alias("doc_id"), digest_of(text_col).alias("digest"))
+        groups = self.add_groups(rows)
+        keep_id = F.when(F.col("known"), F.col("known_id")).otherwise(F.col("last_id"))
+        kept = F.col("known").isNull() & F.col("doc_id").eqNullSafe(F.col("last_id"))
+        return rows.join(groups, "digest").select(
+            "doc_id",
+            keep_id.alias("keep_id"),
+            "group_size",
+            kept.alias("kept"),
+            F.lower(F.hex("digest")).alias("text_sha256"),
         )
+
+    def add_groups(self, rows: DataFrame) -> DataFrame:
+        """Append the new digests of ``rows`` (``doc_id``, ``digest``) to the index.
+
+        Returns one row per digest: ``last_id`` and ``group_size`` in this batch, and ``known``
+        with ``known_id`` if the index held it before; both are null if not.
+        """
         groups = rows.groupBy("digest").agg(F.max("doc_id").alias("last_id"), F.count("*").alias("group_size"))
         if self.spark.catalog.tableExists(self.table):
             known = self.read().select("digest", F.col("keep_id").alias("known_id"), F.lit(True).alias("known"))
@@ -47,16 +66,7 @@ class DigestIndex:
         # Written before the index grows: a repeated task must not meet its own batch there.
         groups = stored(groups, "digest-groups")
         self._append(groups.where("known is null").select("digest", F.col("last_id").alias("keep_id")))
-
-        keep_id = F.when(F.col("known"), F.col("known_id")).otherwise(F.col("last_id"))
-        kept = F.col("known").isNull() & F.col("doc_id").eqNullSafe(F.col("last_id"))
-        return rows.join(groups, "digest").select(
-            "doc_id",
-            keep_id.alias("keep_id"),
-            "group_size",
-            kept.alias("kept"),
-            F.lower(F.hex("digest")).alias("text_sha256"),
-        )
+        return groups
 
     def _append(self, fresh: DataFrame) -> None:
         # The shuffle deals rows out as the bucketing does, so each bucket gets one file.
@@ -75,7 +85,12 @@ class DigestIndex:
 
 
 def drop_exact_copies(docs: DataFrame, index: DigestIndex | None = None) -> DataFrame:
-    """``docs`` without exact copies: one row per text, the one with the largest id."""
-    decisions = (index or DigestIndex(docs.sparkSession)).add(docs)
-    gone = decisions.where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(gone.hint("merge"), "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(docs.columns)
+    """``docs`` without exact copies: one row per text, the one with the largest id.
+
+    Texts decide, not ids: different texts without an id, or with the same one, all stay.
+    """
+    groups = (index or DigestIndex(docs.sparkSession)).add_groups(docs.select("doc_id", digest_of("text").alias("digest")))
+    # As one struct, text and id deal out the copies of a text, and null ids are equal.
+    kept = groups.where("known is null").select(F.struct("digest", F.col("last_id").alias("doc_id")).alias("copy"))
+    rows = docs.withColumn("copy", F.struct(digest_of("text").alias("digest"), "doc_id"))
+    return rows.join(kept.hint("merge"), "copy", "left_semi").dropDuplicates(["copy"]).select(docs.columns)

@@ -37,6 +37,12 @@ def test_dropping_exact_copies_leaves_one_row_per_text(table):
     assert left.columns == ["doc_id", "text", "lang", "source", "n_chars"]
 
 
+def test_texts_without_an_id_or_with_the_same_one_all_stay(table):
+    rows = [(None, "a"), (None, "b"), (None, "b"), (1, "c"), (1, "d"), (2, "c"), (None, "d"), (3, "e"), (3, "f")]
+    left = drop_exact_copies(table(rows)).collect()
+    assert sorted((r.text, r.doc_id) for r in left) == [("a", None), ("b", None), ("c", 2), ("d", 1), ("e", 3), ("f", 3)]
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(10, 40)] + [(100, i) for i in range(101, 150)] + [(7, 5), (5, 6), (3, 3)]
     found = dict(components(spark.createDataFrame(links, "a long, b long")).collect())
