@@ -59,8 +59,9 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8,
     items = stored(items.where("size(item_shingles) > 0").withColumn("item", F.monotonically_increasing_id()), "items")
 
     # Written to a table so that Spark knows its size: small ones are broadcast, others shuffled.
+    # As many tasks as the items take: many small files would make a small table look large.
     seeds = items.select("length", F.posexplode("item_shingles").alias("offset", "shingle")).distinct()
-    seeds = stored(seeds.coalesce(1), "item-shingles")
+    seeds = stored(seeds.coalesce(items.rdd.getNumPartitions()), "item-shingles")
     texts = docs.where("doc_id is not null").select("doc_id", words_of("text").alias("words"))
     texts = texts.select("doc_id", "words", shingles_of("words", size).alias("shingles"))
     # The outer form keeps Spark from computing the shingles a second time to filter on them.
