@@ -391,7 +391,7 @@ def employee_validation_flags(spark: SparkSession, source: str) -> DataFrame:
     emp = clean.clean_employees(_raw(spark, source, "employees"), keep_raw_exit=True)
     flags = quality.employee_validation_flags(emp)
     load.write_results(spark, {"employee_quarantine": flags}, NAMESPACE)
-    return load.clean_table(spark, NAMESPACE, "employee_quarantine", flags.columns)
+    return read_table(spark, NAMESPACE, "employee_quarantine").select(*flags.columns)
 
 
 # --- load and refresh ------------------------------------------------------
