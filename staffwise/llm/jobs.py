@@ -22,6 +22,7 @@ from staffwise.llm import (
     substring_dedup,
     token_counts,
 )
+from staffwise.llm.personal_data import personal_data_report
 
 
 def read(spark: SparkSession, source: str, table: str) -> DataFrame:
@@ -72,6 +73,11 @@ def document_secrets(spark: SparkSession, source: str) -> DataFrame:
     return secret_scan.secret_digests(docs, secret_scan.train(docs))
 
 
+def personal_data(spark: SparkSession, source: str) -> DataFrame:
+    """List the personal data in every document, discovered identifiers included."""
+    return personal_data_report(read(spark, source, "documents"))
+
+
 def similar_documents(spark: SparkSession, source: str) -> DataFrame:
     """Group documents that share 80 percent of their four-word shingles."""
     return near_dedup.near_duplicates(read(spark, source, "documents"), words=4, percent=80)
