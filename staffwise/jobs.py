@@ -13,6 +13,7 @@ working folder, replacing earlier versions atomically.
 
 from __future__ import annotations
 
+import datetime as dt
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
@@ -435,13 +436,28 @@ def load_csv_exports(spark: SparkSession, source: str) -> DataFrame:
 
 def department_dashboard(spark: SparkSession, source: str) -> DataFrame:
     """All dashboard figures of Production and Sales, from the clean tables stored for ``source``."""
-    stored = f"{NAMESPACE}_{_folder_key(source)}"
-    emp, eng, trn = (load.stored_or_cleaned(spark, source, t, stored) for t in ("employees", "engagement", "training"))
+    emp, eng, trn = (load.stored_or_cleaned(spark, source, t, NAMESPACE) for t in ("employees", "engagement", "training"))
     result = retention.department_dashboard(emp, eng, trn, departments=("Production", "Sales"))
     replace_table(result, "hr_dashboard", "department_dashboard")
     return read_table(spark, "hr_dashboard", "department_dashboard")
 
 
+def report_on_demand(spark: SparkSession, source: str, report: str | None = None, **parameters) -> DataFrame:
+    """Any analytical report from the stored clean tables, for the values that the caller chooses.
+
+    Without a report's name it is the flight risk in the middle pay zone of Production and Sales,
+    down to a rating of 3 and as of 1 July 2025.
+    """
+    if report is None:
+        chosen = {"departments": ["Production", "Sales"], "pay_zone": "Zone B", "lowest_rating": 3, "as_of": dt.date(2025, 7, 1)}
+        report, parameters = "flight_risk", chosen | parameters
+    return refresh.run_report(spark, source, report, NAMESPACE, **parameters)
+
+
+def workforce_subtotals(spark: SparkSession, source: str) -> DataFrame:
+    return dashboard.workforce_subtotals(_emp(spark, source))
+
+
 # --- retention -------------------------------------------------------------
 
 
@@ -461,6 +477,10 @@ def rating_change_after_training(spark: SparkSession, source: str) -> DataFrame:
     return retention.rating_change_after_training(_trn(spark, source), _raw(spark, source, "reviews"))
 
 
+def engagement_after_training(spark: SparkSession, source: str) -> DataFrame:
+    return retention.engagement_after_training(_trn(spark, source), _eng(spark, source))
+
+
 def retention_curve(spark: SparkSession, source: str) -> DataFrame:
     return retention.retention_curve(_emp(spark, source))
 

@@ -56,6 +56,33 @@ def attrition_breakdown(emp: DataFrame, dim: str) -> DataFrame:
     ).orderBy(F.col("total").desc(), F.col(dim).asc_nulls_first())
 
 
+SUBTOTAL_COLUMNS = (DEPT, "PayZone", "PerformanceScore", "EmployeeType")
+
+
+def workforce_subtotals(emp: DataFrame) -> DataFrame:
+    """Headcount, attrition and mean rating for every combination of four attributes, with all subtotals.
+
+    ``grouped_by`` names the attributes that a row is split by; the others are null. Employees are
+    counted per combination first, so only those few rows are repeated for the 16 groupings.
+    """
+    counts = emp.groupBy(*SUBTOTAL_COLUMNS).agg(
+        F.count(F.lit(1)).alias("n"),
+        count_where(is_attrited()).alias("gone"),
+        F.sum("CurrentEmployeeRating").alias("rating"),
+        F.count("CurrentEmployeeRating").alias("rated"),
+    )
+    used = F.concat_ws(",", *(F.when(F.grouping(c) == 0, c) for c in SUBTOTAL_COLUMNS))
+    sums = (F.sum(c).alias(c) for c in ("n", "gone", "rating", "rated"))
+    return counts.cube(*SUBTOTAL_COLUMNS).agg(used.alias("grouped_by"), *sums).select(
+        "grouped_by",
+        *SUBTOTAL_COLUMNS,
+        F.col("n").alias("headcount"),
+        F.col("gone").alias("attrited"),
+        percent("gone", "n", 1).alias("attrition_pct"),
+        exact_ratio("rating", "rated", 2).alias("avg_rating"),
+    )
+
+
 def _workforce_cards(emp: DataFrame, eng: DataFrame) -> DataFrame:
     people = emp.agg(
         F.count(F.lit(1)).alias("total_employees"),

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from staffwise.plans import clean, quality
 from staffwise.sources.raw import RAW_TABLES, export_pattern, load_csv, read_raw
-from staffwise.sources.tables import Layout, read_table, replace_table, table_exists
+from staffwise.sources.tables import Layout, comes_from, read_table, replace_table
 
 NAMESPACE = "hr"
 
@@ -43,8 +43,10 @@ def layouts(spark: SparkSession) -> dict[str, Layout]:
     }
 
 
-def _write(spark, df: DataFrame, name: str, namespace: str, layout: Layout | None = None) -> DataFrame:
-    replace_table(df, namespace, name, layout)
+def _write(
+    spark, df: DataFrame, name: str, namespace: str, layout: Layout | None = None, origin: str | None = None
+) -> DataFrame:
+    replace_table(df, namespace, name, layout, origin=origin)
     return read_table(spark, namespace, name)
 
 
@@ -64,7 +66,7 @@ def _side_tables(spark, table: str, clean_df: DataFrame, namespace: str) -> None
 
 def _clean_one(spark: SparkSession, landing: str, table: str, namespace: str) -> DataFrame:
     cleaned = clean.CLEANERS[table](read_raw(spark, landing, table))
-    written = _write(spark, cleaned, table, namespace, layouts(spark)[table])
+    written = _write(spark, cleaned, table, namespace, layouts(spark)[table], landing)
     # The audits read the committed table, not the raw export again.
     _side_tables(spark, table, written, namespace)
     return written
@@ -131,11 +133,12 @@ def load_csv_exports(spark: SparkSession, landing: str, namespace: str = NAMESPA
     return quality.column_profile(written)
 
 
-def stored_or_cleaned(spark: SparkSession, landing: str, table: str, namespace: str) -> DataFrame:
-    """The stored clean table, cleaned from the export and stored first if there is none."""
-    if table_exists(spark, namespace, table):
+def stored_or_cleaned(spark: SparkSession, landing: str, table: str, namespace: str = NAMESPACE) -> DataFrame:
+    """The clean table last stored for a landing folder; without one, the export is cleaned and stored."""
+    if comes_from(spark, namespace, table, landing):
         return read_table(spark, namespace, table)
-    return _write(spark, clean.CLEANERS[table](read_raw(spark, landing, table)), table, namespace, layouts(spark)[table])
+    cleaned = clean.CLEANERS[table](read_raw(spark, landing, table))
+    return _write(spark, cleaned, table, namespace, layouts(spark)[table], landing)
 
 
 def apply_employee_export(spark: SparkSession, export: DataFrame, namespace: str = NAMESPACE) -> DataFrame:

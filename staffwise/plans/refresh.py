@@ -10,35 +10,68 @@ Report tables are written whole: the display limits of the on-screen previews
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staffwise.plans import dashboard, reports
-from staffwise.plans.load import NAMESPACE, clean_tables, write_results
+from staffwise.plans.load import NAMESPACE, clean_tables, stored_or_cleaned, write_results
+
+
+#: The seventeen analytical reports: what computes each, the tables it reads, and the parameters that
+#: a caller may choose, by the name of the argument they set.
+REPORTS = {
+    "department_ranking": (partial(reports.department_ranking, limit=None), ("employees",), {}),
+    "rating_vs_department": (partial(reports.rating_vs_department, limit=None), ("employees",), {}),
+    "top_performers": (partial(reports.top_performers, limit=None), ("employees",), {}),
+    "attrition_by_department": (reports.attrition_by_department, ("employees",), {}),
+    "tenure_retention_risk": (reports.tenure_retention_risk, ("employees",), {"as_of": "as_of"}),
+    "attrition_by_performance": (reports.attrition_by_performance, ("employees",), {}),
+    "pay_zone_distribution": (reports.pay_zone_distribution, ("employees",), {}),
+    "rating_distribution": (partial(reports.rating_distribution, limit=None), ("employees",), {}),
+    "rating_outliers": (reports.rating_outliers, ("employees",), {}),
+    "engagement_by_performance": (reports.engagement_by_performance, ("employees", "engagement"), {}),
+    "training_roi": (reports.training_roi, ("employees", "training"), {}),
+    "flight_risk": (
+        reports.flight_risk,
+        ("employees", "engagement"),
+        {"as_of": "as_of", "pay_zone": "pay_zone", "lowest_rating": "min_rating"},
+    ),
+    "hiring_funnel": (reports.hiring_funnel, ("recruitment",), {}),
+    "salary_quartiles": (reports.salary_quartiles, ("recruitment",), {}),
+    "executive_summary": (reports.executive_summary, ("employees", "engagement", "training"), {}),
+    "rating_bands": (reports.rating_bands, ("employees",), {}),
+    "attrition_by_rating_band": (reports.attrition_by_rating_band, ("employees",), {}),
+}
 
 
 def report_results(t: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The seventeen analytical reports over clean tables ``t``, unabridged."""
-    emp, eng, trn, rec = t["employees"], t["engagement"], t["training"], t["recruitment"]
-    return {
-        "department_ranking": reports.department_ranking(emp, limit=None),
-        "rating_vs_department": reports.rating_vs_department(emp, limit=None),
-        "top_performers": reports.top_performers(emp, limit=None),
-        "attrition_by_department": reports.attrition_by_department(emp),
-        "tenure_retention_risk": reports.tenure_retention_risk(emp),
-        "attrition_by_performance": reports.attrition_by_performance(emp),
-        "pay_zone_distribution": reports.pay_zone_distribution(emp),
-        "rating_distribution": reports.rating_distribution(emp, limit=None),
-        "rating_outliers": reports.rating_outliers(emp),
-        "engagement_by_performance": reports.engagement_by_performance(emp, eng),
-        "training_roi": reports.training_roi(emp, trn),
-        "flight_risk": reports.flight_risk(emp, eng),
-        "hiring_funnel": reports.hiring_funnel(rec),
-        "salary_quartiles": reports.salary_quartiles(rec),
-        "executive_summary": reports.executive_summary(emp, eng, trn),
-        "rating_bands": reports.rating_bands(emp),
-        "attrition_by_rating_band": reports.attrition_by_rating_band(emp),
-    }
+    return {name: compute(*(t[table] for table in tables)) for name, (compute, tables, _) in REPORTS.items()}
+
+
+def run_report(spark: SparkSession, landing: str, report: str, namespace: str = NAMESPACE, **parameters) -> DataFrame:
+    """One report, whole, from the clean tables stored for a landing folder.
+
+    ``departments`` restricts any report about employees to departments of exactly these names. Reports
+    that depend on the day take ``as_of``, and ``flight_risk`` also ``pay_zone`` and ``lowest_rating``;
+    what is left out keeps the report's own value. Unknown reports and parameters are refused before
+    anything is read. Exports are cleaned only if no clean table is stored for the folder.
+    """
+    if report not in REPORTS:
+        raise ValueError(f"no report {report!r}; there are {', '.join(REPORTS)}")
+    compute, tables, names = REPORTS[report]
+    allowed = {*names, *(["departments"] if "employees" in tables else [])}
+    if unknown := sorted(set(parameters) - allowed):
+        raise ValueError(f"{report} takes {', '.join(sorted(allowed)) or 'no parameters'}, not {', '.join(unknown)}")
+    departments = parameters.pop("departments", None)
+    if isinstance(departments, str):
+        raise ValueError("departments is a list of names")
+    read = {table: stored_or_cleaned(spark, landing, table, namespace) for table in tables}
+    if departments is not None:
+        read["employees"] = read["employees"].where(F.col("DepartmentType").isin(*departments))
+    return compute(*read.values(), **{names[p]: value for p, value in parameters.items()})
 
 
 def dashboard_results(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from staffwise.functions.dates import completed_years, parse_day_month_abbrev, parse_day_month_year
 from staffwise.functions.rounding import cents, exact_mean, percent
 from staffwise.functions.vocabulary import count_where, is_attrited, is_successful
+from staffwise.operators.intervals import join_within_days
 
 DRIVERS = ("DepartmentType", "PayZone", "PerformanceScore", "EmployeeType", "GenderCode", "CurrentEmployeeRating")
 DIMENSIONS = ("DepartmentType", "EmployeeType", "GenderCode", "PayZone", "PerformanceScore", "EmployeeStatus")
@@ -109,6 +110,37 @@ def rating_change_after_training(training: DataFrame, reviews: DataFrame) -> Dat
     return rows.withColumn("rating_change", F.col("rating_after") - F.col("rating_before"))
 
 
+def engagement_after_training(training: DataFrame, engagement: DataFrame, days: int = 30) -> DataFrame:
+    """Mean engagement in the days before and after a session, per program.
+
+    Sessions and answers are counted per employee and day before they meet, and the counts are
+    multiplied, so an employee with very many sessions makes few pairs. The day itself is neither
+    before nor after.
+    """
+    held = training.where("TrainingDate is not null").groupBy("EmployeeID", "TrainingDate", "TrainingProgramName")
+    held = held.agg(F.count("*").alias("sessions"))
+    answers = engagement.where("EngagementScore is not null").groupBy("EmployeeID", parse_day_month_year("SurveyDate").alias("day"))
+    answers = answers.agg(F.count("*").alias("n"), F.sum("EngagementScore").alias("score"))
+    pairs = join_within_days(held, answers.where("day is not null"), "EmployeeID", "TrainingDate", "day", days)
+    sums = {}
+    for side, there in (("before", F.col("day") < F.col("TrainingDate")), ("after", F.col("day") > F.col("TrainingDate"))):
+        for name in ("n", "score"):
+            sums[f"{name}_{side}"] = F.when(there, F.col(name) * F.col("sessions")).otherwise(0)
+    zero = F.lit(0).cast("bigint")
+    rows = held.select("TrainingProgramName", "sessions", *(zero.alias(c) for c in sums)).unionByName(
+        pairs.select("TrainingProgramName", zero.alias("sessions"), *(v.alias(c) for c, v in sums.items()))
+    )
+    totals = rows.groupBy("TrainingProgramName").agg(*(F.sum(c).alias(c) for c in ("sessions", *sums)))
+    return totals.select(
+        "TrainingProgramName",
+        "sessions",
+        F.col("n_before").alias("responses_before"),
+        F.try_divide("score_before", "n_before").alias("engagement_before"),
+        F.col("n_after").alias("responses_after"),
+        F.try_divide("score_after", "n_after").alias("engagement_after"),
+    ).withColumn("engagement_change", F.col("engagement_after") - F.col("engagement_before"))
+
+
 def retention_curve(employees: DataFrame, as_of: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
     """Share of hires still employed after each year of service, per department.
 

@@ -22,6 +22,7 @@ import re
 import time
 import uuid
 from dataclasses import dataclass, field
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,15 +61,17 @@ def replace_table(
     name: str,
     layout: Layout | None = None,
     location: str | None = None,
+    origin: str | None = None,
 ) -> str:
     """Write ``df`` as a new version of ``namespace.name`` and switch readers to it.
 
-    Returns the fully qualified name of the version written.
+    ``origin`` says where the rows come from, such as a landing folder; :func:`comes_from` tells
+    it again. Returns the fully qualified name of the version written.
     """
     spark = df.sparkSession
     ns, nm = _check(namespace), _check(name)
     ensure_namespace(spark, ns, location)
-    version = f"{nm}__v{time.time_ns():020d}_{uuid.uuid4().hex[:8]}"
+    version = f"{nm}__v{time.time_ns():020d}_{uuid.uuid4().hex[:8]}{_mark(origin) if origin else ''}"
     layout = layout or Layout()
     df = _rebalanced(df, layout)
     if (layout.cluster_by or layout.sort_by) and not layout.bucket_by:
@@ -81,10 +84,28 @@ def replace_table(
         if layout.sort_by:
             writer = writer.sortBy(*layout.sort_by)
     writer.saveAsTable(f"{ns}.{version}")
-    spark.sql(f"CREATE OR REPLACE VIEW {ns}.{nm} AS SELECT * FROM {ns}.{version}")
+    _show(spark, ns, nm, f"{ns}.{version}", version)
     return f"{ns}.{version}"
 
 
+def _mark(origin: str) -> str:
+    """End of the version names of tables from ``origin``, so that the origin changes with the rows."""
+    return f"_from_{sha256(origin.rstrip('/').encode()).hexdigest()[:16]}"
+
+
+def _show(spark: SparkSession, ns: str, nm: str, rows: str, version: str) -> None:
+    """Point the reader-facing name at one version."""
+    spark.sql(f"CREATE OR REPLACE VIEW {ns}.{nm} TBLPROPERTIES ('staffwise.version' = '{version}') AS SELECT * FROM {rows}")
+
+
+def comes_from(spark: SparkSession, namespace: str, name: str, origin: str) -> bool:
+    """Whether there is a complete version of the table and its rows come from ``origin``."""
+    if not table_exists(spark, namespace, name):
+        return False
+    properties = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {_check(namespace)}.{_check(name)}").collect()}
+    return properties.get("staffwise.version", "").endswith(_mark(origin))
+
+
 def _rebalanced(df: DataFrame, layout: Layout) -> DataFrame:
     """``df`` shuffled so each bucket, or value of the cluster columns, is written by few tasks.
 
@@ -113,7 +134,7 @@ def _adopt_newest(spark: SparkSession, ns: str, nm: str) -> None:
     found = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done)
     versions = sorted(str(f.getPath().getParent()) for f in found or ())
     if versions:
-        spark.sql(f"CREATE OR REPLACE VIEW {ns}.{nm} AS SELECT * FROM parquet.`{versions[-1]}`")
+        _show(spark, ns, nm, f"parquet.`{versions[-1]}`", versions[-1].rsplit("/", 1)[-1])
 
 
 def publish_files(spark: SparkSession, namespace: str, name: str, folder: str) -> DataFrame:
