@@ -26,15 +26,19 @@ from staffwise.plans import (
     dashboard,
     load,
     managers,
+    patterns,
     quality,
     refresh,
     reports,
+    respondents,
     retention,
     scorecards,
+    time_to_exit,
 )
 from staffwise.session import lasting_path
 from staffwise.sources.raw import read_raw
 from staffwise.sources.tables import preview_table, publish_files, read_table, replace_table
+from staffwise.streaming import alerts
 from staffwise.streaming import jobs as stream_jobs
 
 NAMESPACE = "hr"
@@ -454,6 +458,19 @@ def report_on_demand(spark: SparkSession, source: str, report: str | None = None
     return refresh.run_report(spark, source, report, NAMESPACE, **parameters)
 
 
+def respondents_by_period(spark: SparkSession, source: str) -> DataFrame:
+    """Store a summary per survey month, then count distinct respondents of every range of months."""
+    return respondents.respondents_by_period(respondents.record_months(spark, _eng(spark, source), f"{NAMESPACE}_{_folder_key(source)}"))
+
+
+def attrition_patterns(spark: SparkSession, source: str) -> DataFrame:
+    return patterns.attrition_patterns(_emp(spark, source), _trn(spark, source))
+
+
+def time_to_exit_factors(spark: SparkSession, source: str) -> DataFrame:
+    return time_to_exit.time_to_exit_factors(_emp(spark, source))
+
+
 def workforce_subtotals(spark: SparkSession, source: str) -> DataFrame:
     return dashboard.workforce_subtotals(_emp(spark, source))
 
@@ -518,6 +535,11 @@ def attrition_stream_by_department(spark: SparkSession, source: str) -> DataFram
     return stream_jobs.attrition_stream_by_department(spark, source, out, ckpt)
 
 
+def engagement_drop_alerts(spark: SparkSession, source: str) -> DataFrame:
+    out, ckpt = _stream_folders(spark, "engagement_drop_alerts", source)
+    return alerts.engagement_drop_alerts(spark, source, out, ckpt)
+
+
 # --- attrition model -------------------------------------------------------
 
 

@@ -92,8 +92,8 @@ def write_snapshots(
     return writer.start()
 
 
-def latest_snapshot(spark: SparkSession, output: str) -> DataFrame:
-    """The rows of the newest batch written by :func:`write_snapshots`.
+def latest_snapshot(spark: SparkSession, output: str, before: int | None = None) -> DataFrame:
+    """The rows of the newest batch written by :func:`write_snapshots`, or of the newest one ``before`` another.
 
     The newest batch id comes from the folder listing (file names only), and the
     filter on the batch column prunes the read to that one folder, so older
@@ -101,7 +101,7 @@ def latest_snapshot(spark: SparkSession, output: str) -> DataFrame:
     """
     snaps = spark.read.parquet(output)
     found = (re.search(rf"/{BATCH_COLUMN}=(\d+)/", f) for f in snaps.inputFiles())
-    batches = [int(m.group(1)) for m in found if m]
+    batches = [int(m.group(1)) for m in found if m and (before is None or int(m.group(1)) < before)]
     if not batches:
         return snaps.drop(BATCH_COLUMN)
     return snaps.where(F.col(BATCH_COLUMN) == max(batches)).drop(BATCH_COLUMN)
