@@ -119,6 +119,50 @@ def _confirm(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
     return _both(pairs, texts).select("a", "b", "x.text", F.col("y.text").alias("other")).mapInArrow(overlap, "a long, b long")
 
 
+def _outlines(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
+    """How the set of ``a`` lies to that of ``b``, in bits: which of b's shingles it has, and which others.
+
+    The first are exact, one bit per shingle of ``b``. The others are hashed to twice as many bits,
+    and ``spare`` counts those that found their bit taken.
+    """
+
+    def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            within, beyond, spare = [], [], []
+            for x, y in zip(batch.column(2), batch.column(3), strict=True):
+                x, y = shingles(x.as_py(), words), shingles(y.as_py(), words)
+                size = -(-len(y) // 64) * 64
+                bits, others = np.zeros(size, bool), np.zeros(2 * size, bool)
+                bits[: len(y)] = np.isin(y, x, assume_unique=True)
+                rest = np.setdiff1d(x, y, assume_unique=True)
+                others[rest % np.uint64(2 * size)] = True
+                within.append(np.packbits(bits).view(np.int64))
+                beyond.append(np.packbits(others).view(np.int64))
+                spare.append(len(rest) - int(others.sum()))
+            longs = pa.list_(pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(within, longs), pa.array(beyond, longs), pa.array(spare, pa.int64())], names=["a", "b", "within", "beyond", "spare"]
+            )
+
+    schema = "a long, b long, within array<long>, beyond array<long>, spare long"
+    return _both(pairs, texts).select("a", "b", "x.text", F.col("y.text").alias("other")).mapInArrow(outline, schema)
+
+
+def _may_overlap(x: Column, y: Column, percent: int) -> Column:
+    """Whether two sets, outlined against the same third one, can overlap by ``percent``.
+
+    What they share within the third set is counted exactly. Beyond it they share at most one shingle
+    per common bit, and one for each that found its bit taken in both. No pair that overlaps is lost.
+    """
+
+    def common(field: str) -> Column:
+        both = F.zip_with(x[field], y[field], lambda a, b: F.bit_count(a.bitwiseAND(b)).cast("long"))
+        return F.aggregate(both, F.lit(0).cast("long"), lambda total, n: total + n)
+
+    most = common("within") + common("beyond") + F.least(x["spare"], y["spare"])
+    return 100 * most >= percent * (x["n_shingles"] + y["n_shingles"] - most)
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by similar sets of word shingles.
 
@@ -130,7 +174,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     Equal sets are first merged into one class. Each band's bucket then compares its members with
     one centre, the member that shares most buckets with others, which joins nearly all of a large
-    group in one step; only members left in different components are compared with each other.
+    group in one step. Members left in different components are outlined against their centre, in
+    bits, and only pairs whose outlines leave a link possible are compared in full.
     """
     profiles = stored(_profiles(docs, words), "profiles")
     classes = (
@@ -155,15 +200,19 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     # What is left: pairs in one bucket, neither of them its centre, that the stars did not bring together.
     placed = members.where("members > 2").join(groups.withColumnRenamed("node", "rep"), "rep", "left")
-    placed = placed.select("number", "band", "rep", F.coalesce("component", "rep").alias("component"))
+    placed = placed.select("number", "band", "rep", "centre", F.coalesce("component", "rep").alias("component"))
     split = placed.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
-    placed = placed.join(split.select("band"), "band", "left_semi").join(known, "rep")
-    placed = stored(placed.select("number", "band", "component", F.struct("rep", "n_shingles", "lanes", "bands").alias("m")), "apart")
+    placed = stored(placed.join(split.select("band"), "band", "left_semi"), "apart")
+    outlines = _outlines(placed.select(F.col("rep").alias("a"), F.col("centre").alias("b")).distinct(), texts, words)
+    placed = placed.join(known, "rep").join(outlines.withColumnsRenamed({"a": "rep", "b": "centre"}), ["rep", "centre"])
+    outlined = F.struct("rep", "n_shingles", "lanes", "bands", "within", "beyond", "spare")
+    placed = stored(placed.select("number", "band", "component", outlined.alias("m")), "outlined")
     x, y = placed.alias("x"), placed.alias("y")
     apart = (F.col("x.band") == F.col("y.band")) & (F.col("x.m.rep") < F.col("y.m.rep")) & (F.col("x.component") != F.col("y.component"))
     # A pair comes from the first of the bands it shares, and from no other.
     once = F.coalesce(*(F.when(F.col("x.m.bands")[k] == F.col("y.m.bands")[k], k) for k in range(BANDS))) == F.col("x.number")
-    rest = x.join(y, apart & _similar(F.col("x.m"), F.col("y.m"), percent) & once).select(F.col("x.m.rep").alias("a"), F.col("y.m.rep").alias("b"))
+    possible = _similar(F.col("x.m"), F.col("y.m"), percent) & once & _may_overlap(F.col("x.m"), F.col("y.m"), percent)
+    rest = x.join(y, apart & possible).select(F.col("x.m.rep").alias("a"), F.col("y.m.rep").alias("b"))
     more = stored(_confirm(rest, texts, words, percent), "confirmed")
     if not more.isEmpty():
         groups = components(links.unionByName(more))

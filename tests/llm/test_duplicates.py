@@ -1,4 +1,5 @@
 import hashlib
+import random
 import re
 
 from staffwise.llm.components import components
@@ -109,3 +110,17 @@ def test_repeats_of_repeated_and_unnamed_rows(table):
     found = remove_repeats(table([(5, text), (5, text), (4, text), (None, text)])).collect()
     assert sorted(((r.doc_id or 0, r.n_removed) for r in found)) == [(0, 0), (4, 0), (5, 60), (5, 60)]
     assert remove_repeats(table([])).count() == 0
+
+
+def test_large_group_around_the_threshold_matches_brute_force(table):
+    # Made-up copies of one text with two to eight words replaced: most pairs lie around 80 percent.
+    rng = random.Random(12)
+    vocabulary = [f"w{i}" for i in range(40)]
+    base, texts = rng.choices(vocabulary, k=120), []
+    for n in range(500):
+        copy = list(base)
+        for _ in range(rng.randint(2, 8)):
+            copy[rng.randrange(120)] = rng.choice(vocabulary)
+        texts.append((n, " ".join(copy)))
+    found = near_duplicates(table(texts)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == brute_components(texts, 5, 80)
