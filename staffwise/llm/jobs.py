@@ -53,8 +53,15 @@ def document_quality(spark: SparkSession, source: str) -> DataFrame:
 
 
 def exact_copies(spark: SparkSession, source: str) -> DataFrame:
-    """Tell for every document whether it stays when exact copies go, in a new digest index."""
-    return exact_dedup.DigestIndex(spark).add(read(spark, source, "documents"))
+    """Tell for every document whether it stays when exact copies go.
+
+    A new digest index takes the documents in two loads. The half with the larger ids comes first, as
+    the row with the largest id stays, and the other half then meets it in the index.
+    """
+    docs = read(spark, source, "documents")
+    middle = docs.agg(F.percentile_approx("doc_id", 0.5)).first()[0]
+    later = F.coalesce(F.col("doc_id") > F.lit(middle), F.lit(False))
+    return exact_dedup.DigestIndex(spark).add_all([docs.where(later), docs.where(~later)])
 
 
 def byte_pair_round_trip(spark: SparkSession, source: str) -> DataFrame:

@@ -32,6 +32,35 @@ def test_a_later_batch_meets_the_index(spark, table):
     assert index.read().count() == 4
 
 
+def test_a_repeated_batch_gets_the_same_answer(spark, table):
+    index, batch = DigestIndex(spark), table([(1, "a"), (2, "a"), (3, "b"), (3, "b"), (None, "c"), (None, None)])
+    first = sorted(index.add(batch).collect(), key=str)
+    assert sorted(index.add(batch).collect(), key=str) == first
+    for _ in range(2):
+        assert sorted(r.text or "" for r in drop_exact_copies(batch, index).collect()) == ["", "a", "b", "c"]
+    assert [r.doc_id for r in drop_exact_copies(table([(9, "a"), (8, "d")]), index).collect()] == [8]
+    assert index.read().count() == 5
+
+
+def test_loads_from_large_to_small_ids_equal_one_load(spark, table, corpus):
+    whole = sorted(DigestIndex(spark).add(table(corpus)).collect())
+    ids = sorted(i for i, _ in corpus)
+    cuts = [ids[2 * len(ids) // 3], ids[len(ids) // 3]]
+    loads = [
+        table([r for r in corpus if r[0] > cuts[0]]),
+        table([r for r in corpus if cuts[1] < r[0] <= cuts[0]]),
+        table([r for r in corpus if r[0] <= cuts[1]]),
+        table([]),
+    ]
+    assert sorted(DigestIndex(spark).add_all(loads).collect()) == whole
+
+
+def test_columns_of_any_name_survive(table):
+    docs = table([(1, "a"), (2, "a")]).selectExpr("*", "'x' as copy", "'y' as row", "'z' as digest", "'w' as keep_id")
+    left = drop_exact_copies(docs)
+    assert left.columns == docs.columns and [tuple(r)[-4:] for r in left.collect()] == [("x", "y", "z", "w")]
+
+
 def test_dropping_exact_copies_leaves_one_row_per_text(table):
     left = drop_exact_copies(table([(1, "a"), (2, "a"), (2, "a"), (3, None), (4, "b")]))
     assert sorted(r.doc_id for r in left.collect()) == [2, 3, 4]
