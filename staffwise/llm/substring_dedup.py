@@ -8,7 +8,7 @@ the full 50, so unique text leaves after the first round.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import blake2b, sha256
 
 import numpy as np
@@ -42,18 +42,34 @@ def anchors(runs: WordRuns, length: int, window: int) -> tuple[np.ndarray, np.nd
     return chosen, hashes[chosen]
 
 
-def _rows(docs: DataFrame, make, schema: str) -> DataFrame:
-    """Rows of numbers that ``make`` gives for each text, with its ``doc_id`` in front."""
+Places = tuple[np.ndarray, np.ndarray]
+
+
+def _places(docs: DataFrame, find: Callable[..., Places]) -> DataFrame:
+    """One row per run of words and document (``doc_id``, ``run``, ``starts``), however often it stands there.
+
+    ``find`` gives the hash and start of each run in a text. So a run that fills whole texts brings one
+    row per document to the task that compares it, not one per place.
+    """
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
-                found = make(*(column[row].as_py() for column in batch.columns[1:]))
-                ids = pa.array(np.full(len(found[0]), batch.column(0)[row].as_py()), pa.int64())
-                yield pa.RecordBatch.from_arrays([ids, *map(pa.array, found)], names=["doc_id", *names])
+                hashes, starts = find(*(column[row].as_py() for column in batch.columns[1:]))
+                order = np.argsort(hashes, kind="stable")
+                runs, first = np.unique(hashes[order], return_index=True)
+                lists = pa.ListArray.from_arrays(
+                    pa.array(np.append(first, len(order)), pa.int32()), pa.array(starts[order], pa.int32())
+                )
+                ids = pa.array(np.full(len(runs), batch.column(0)[row].as_py()), pa.int64())
+                yield pa.RecordBatch.from_arrays([ids, pa.array(runs.view(np.int64)), lists], names=["doc_id", "run", "starts"])
+
+    return docs.mapInArrow(each, "doc_id long, run long, starts array<int>")
+
 
-    names = [part.split()[0] for part in schema.split(", ")]
-    return docs.mapInArrow(each, f"doc_id long, {schema}")
+def _per_document(places: DataFrame) -> DataFrame:
+    """All places of each document in one list."""
+    return places.groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
 
 
 def _repeated(rows: DataFrame, key: str) -> DataFrame:
@@ -83,18 +99,17 @@ def _profiles(docs: DataFrame, short: int, window: int) -> DataFrame:
 def _repeated_starts(texts: DataFrame, short: int, window: int) -> DataFrame:
     """Per document, the starts of windows that also stand in one with a smaller id."""
     middle = window // 2
-    signed = lambda hashes: hashes.view(np.int64)
 
-    def extend(text: str) -> tuple[np.ndarray, np.ndarray]:
+    def extend(text: str) -> Places:
         """Each anchor's run, extended to twice its length behind it and before it."""
         runs = WordRuns(text)
         at, _ = anchors(runs, short, window)
         hashes = runs.hashes(middle)
         starts = np.unique(np.concatenate((at, at - (middle - short))))
         starts = starts[(starts >= 0) & (starts < len(hashes))]
-        return signed(hashes[starts]), starts.astype(np.int32)
+        return hashes[starts], starts
 
-    def windows(text: str, near: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    def windows(text: str, near: list[int]) -> Places:
         """Windows that hold one of the runs still repeated."""
         runs = WordRuns(text)
         hashes = runs.hashes(window)
@@ -103,13 +118,11 @@ def _repeated_starts(texts: DataFrame, short: int, window: int) -> DataFrame:
         np.add.at(cover, np.maximum(near - (window - middle), 0), 1)
         np.add.at(cover, near + 1, -1)
         at = np.flatnonzero(np.cumsum(cover)[: len(hashes)] > 0)
-        return signed(hashes[at]), at.astype(np.int32)
+        return hashes[at], at
 
-    longer = _repeated(_rows(texts, extend, "run long, start int"), "run")
-    places = longer.groupBy("doc_id").agg(F.collect_set("start").alias("near"))
-    last = _rows(texts.join(places, "doc_id"), windows, "run long, start int")
-    removed = _repeated(stored(last, "passages"), "run").where("first_doc < doc_id")
-    return removed.groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
+    near = _per_document(_repeated(_places(texts, extend), "run"))
+    found = stored(_places(texts.join(near, "doc_id"), windows), "passages")
+    return _per_document(_repeated(found, "run").where("first_doc < doc_id"))
 
 
 def remove_repeats(docs: DataFrame, window: int = 50, digest: bool = False) -> DataFrame:
