@@ -1,12 +1,14 @@
 """Credentials in text: three fixed patterns, and a linear-chain random field for the rest.
 
 The field tags each token as the begin of a secret, as inside one or as outside, from its
-shape, its neighbouring words and features of the file. It learns from the secrets that the
-patterns find in a bounded sample, and so also finds ones that no pattern describes.
+shape, its neighbouring words and features of the file. It learns in a bounded sample from the
+secrets that the patterns find and from made-up keys of many forms put between the words, next to
+long harmless names. So it also finds secrets that no pattern describes.
 """
 
 from __future__ import annotations
 
+import random
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -102,9 +104,9 @@ class Tokens:
         """Places in bytes as places in characters of the text."""
         return np.cumsum((self.raw & 0xC0) != 0x80)[at - 1] - 1
 
-    def labels(self, text: str) -> np.ndarray:
-        """Tags that follow from the fixed patterns: the value of an assignment counts, not its name."""
-        spans = [m.span(2) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 8]
+    def labels(self, text: str, planted: list[tuple[int, int]]) -> np.ndarray:
+        """Tags of the ``planted`` spans and of what the fixed patterns find: of an assignment, the value only."""
+        spans = planted + [m.span(2) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 8]
         spans += [(a, b) for kind, a, b in pattern_spans(text) if kind != "assign"]
         tags = np.zeros(len(self.start), np.int8)
         if spans and len(tags):
@@ -116,6 +118,55 @@ class Tokens:
         return tags
 
 
+_DIGITS, _SMALL = "0123456789", "abcdefghijklmnopqrstuvwxyz"
+#: Characters that made-up keys are drawn from.
+ALPHABETS = (
+    _DIGITS + "ABCDEF",
+    _DIGITS + "abcdef",
+    _DIGITS + _SMALL,
+    _DIGITS + _SMALL.upper(),
+    _DIGITS + _SMALL + _SMALL.upper(),
+    _DIGITS + _SMALL + _SMALL.upper() + "+/",
+    _DIGITS + _SMALL + _SMALL.upper() + "-_",
+)
+
+
+def made_up_key(rng: random.Random) -> str:
+    """A random key of 20 to 64 characters; some have a short prefix, as issuers of keys give them."""
+    prefix = "".join(rng.choices(_SMALL, k=rng.randint(2, 4))) + rng.choice("_-") if rng.random() < 0.3 else ""
+    return prefix + "".join(rng.choices(rng.choice(ALPHABETS), k=rng.randint(20, 64)))
+
+
+def harmless_name(rng: random.Random, words: list[str]) -> str:
+    """A long name without a secret: joined words, a path with a date, or a number."""
+    some = rng.choices(words, k=rng.randint(2, 8))
+    joined = [sign.join(some) for sign in "_-/"]
+    dated = f"{joined[2]}/{rng.randint(1990, 2040)}-{rng.randint(10, 12)}-{rng.randint(10, 28)}"
+    number = "".join(rng.choices(_DIGITS, k=rng.randint(6, 24)))
+    return rng.choice([*joined, "".join(w.capitalize() for w in some), "_".join(some).upper(), "".join(some), dated, number])
+
+
+def plant(text: str, rng: random.Random) -> tuple[str, list[tuple[int, int]], list[tuple[int, int]]]:
+    """``text`` with a made-up key and a harmless name put in, and the spans of keys and of names.
+
+    Both stand alone or as the value of a name, which is a word of the text, so the field
+    learns the look of a key rather than a list of names.
+    """
+    words = re.findall(r"[A-Za-z]{2,20}", text) or ["name"]
+    gaps = [m.end() for m in re.finditer(r"\s", text)] or [len(text)]
+    keys, names, parts, at, size = [], [], [], 0, 0
+    values = [(keys, made_up_key(rng)), (names, harmless_name(rng, words))]
+    rng.shuffle(values)
+    for place, (spans, value) in zip(sorted(rng.choices(gaps, k=2)), values, strict=True):
+        quote = rng.choice(["", "'", '"'])
+        before = rng.choice(["", f"{rng.choice(words)}{rng.choice([' = ', '=', ': ', ':'])}"]) + quote
+        parts += [text[at:place], before, value, quote, " "]
+        size += place - at + len(before)
+        spans.append((size, size + len(value)))
+        at, size = place, size + len(value) + len(quote) + 1
+    return "".join([*parts, text[at:]]), keys, names
+
+
 @dataclass
 class SecretTagger:
     """Weights of features per tag, and of each tag after another."""
@@ -203,21 +254,28 @@ def fit(features: np.ndarray, tags: np.ndarray, rounds: int = 40) -> SecretTagge
 def train(docs: DataFrame, max_rows: int = 3000, length: int = 16) -> SecretTagger:
     """Fit on stretches of tokens from at most ``max_rows`` rows, taken by a hash of their id.
 
-    Each text gives the stretches around what the patterns find, and one from its middle.
+    Each text gives the stretches around what the patterns find, and one from its middle. The same
+    text with made-up keys and harmless names put in gives the stretches around those.
     """
 
+    def stretches(text: str, keys: list[tuple[int, int]], names: list[tuple[int, int]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        tokens = Tokens(text)
+        tags, n = tokens.labels(text, keys), len(tokens.start)
+        if n < length:
+            return
+        places = np.flatnonzero(tags == BEGIN).tolist() + [n // 2]
+        places += np.searchsorted(tokens.characters(tokens.start), [a for a, _ in names]).tolist()
+        for a in sorted({max(0, min(n - length, i - length // 2)) for i in places}):
+            yield tokens.features[a : a + length].ravel(), tags[a : a + length]
+
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, tagged = [], []
             for text in batch.column("text").to_pylist():
-                tokens = Tokens(text or "")
-                tags, n = tokens.labels(text or ""), len(tokens.start)
-                if n < length:
-                    continue
-                near = {max(0, min(n - length, int(i) - length // 2)) for i in np.flatnonzero(tags == BEGIN)}
-                for a in near | {(n - length) // 2}:
-                    found.append(tokens.features[a : a + length].ravel())
-                    tagged.append(tags[a : a + length])
+                text = text or ""
+                for features, tags in (*stretches(text, [], []), *stretches(*plant(text, random.Random(text)))):
+                    found.append(features)
+                    tagged.append(tags)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(found, pa.list_(pa.int32())), pa.array(tagged, pa.list_(pa.int8()))], names=["features", "tags"]
             )

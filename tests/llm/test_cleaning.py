@@ -1,6 +1,8 @@
 import hashlib
+import itertools
 import random
 import re
+import string
 
 import numpy as np
 
@@ -165,6 +167,43 @@ def test_best_tags_equal_those_of_a_full_search():
     assert tagger.tags(features).tolist() == whole and 0 < sum(t == INSIDE for t in whole) < len(whole)
 
 
+def test_best_tags_win_against_every_other_sequence():
+    rng = np.random.default_rng(8)
+    for n in range(1, 7):
+        features = Tokens(" ".join(words(random.Random(n), n))).features
+        tagger = SecretTagger(rng.normal(size=(1 << 17, 3)), rng.normal(size=(3, 3)))
+        scores, steps = tagger.weights[features].sum(1), tagger.steps
+
+        def total(tags):
+            # The text is taken to be preceded and followed by what is outside.
+            return sum(steps[a][b] for a, b in zip((0, *tags), (*tags, 0))) + sum(s[t] for s, t in zip(scores, tags, strict=True))
+
+        assert tuple(tagger.tags(features)) == max(itertools.product(range(3), repeat=n), key=total)
+
+
+def test_keys_of_unseen_forms_are_found_and_long_names_are_not(table):
+    # Made-up keys; neither their names nor their prefixes occur in the texts learnt from.
+    rng = random.Random(10)
+    tagger = train_tagger(table([(i, " ".join(words(rng, rng.randint(40, 200)))) for i in range(600)]))
+    key = lambda letters: "".join(rng.choices(letters, k=40))
+    mixed = string.ascii_letters + string.digits
+    forms = {
+        "capital hex": lambda: ('key = "', key("0123456789ABCDEF"), '"'),
+        "named": lambda: ('credential = "', key(mixed), '"'),
+        "alone": lambda: ("", key(mixed), ""),
+        "prefixed": lambda: ("", f"ghp_{key(mixed)}", ""),
+    }
+    for name, form in forms.items():
+        found = 0
+        for _ in range(100):
+            before, value, after = form()
+            start = " ".join(words(rng, 50)) + " " + before
+            found += ("tagged", len(start), len(start + value)) in tagger.spans(f"{start}{value}{after} {' '.join(words(rng, 50))}")
+        assert found >= 90, name
+    harmless = ["_".join(words(rng, 6)) for _ in range(50)] + ["".join(w.capitalize() for w in words(rng, 6)) for _ in range(50)]
+    assert sum(bool(tagger.spans(" ".join([*words(rng, 50), name, *words(rng, 50)]))) for name in harmless) <= 2
+
+
 def test_tagger_finds_a_secret_that_no_pattern_describes(table):
     rng = random.Random(6)
     code = lambda n: "".join(rng.choices("ABCDEFGHJKLMNPQRSTUVWXYZabcdefghkmnpqrstuvwxyz23456789", k=n))
