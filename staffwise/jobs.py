@@ -26,6 +26,7 @@ from staffwise.plans import (
     dashboard,
     load,
     managers,
+    normalise,
     patterns,
     quality,
     refresh,
@@ -446,6 +447,12 @@ def department_dashboard(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, "hr_dashboard", "department_dashboard")
 
 
+def normalise_tables(spark: SparkSession, source: str) -> DataFrame:
+    """Integer codes for the category text of the clean tables stored for ``source``, with lookup tables."""
+    tables = {name: load.stored_or_cleaned(spark, source, name, NAMESPACE) for name in normalise.CATEGORIES}
+    return normalise.normalise_tables(spark, tables, "hr_coded")
+
+
 def report_on_demand(spark: SparkSession, source: str, report: str | None = None, **parameters) -> DataFrame:
     """Any analytical report from the stored clean tables, for the values that the caller chooses.
 

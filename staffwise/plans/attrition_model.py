@@ -57,9 +57,13 @@ def employee_features(emp: DataFrame, eng: DataFrame, trn: DataFrame, on, until=
     sessions attended. With ``until``, the label says whether the person left after ``on`` and
     by ``until``; otherwise it is NULL. Nothing after ``on`` reaches an input, so an exit cannot
     show in them. Employees without responses or sessions get zero counts and null means.
+
+    People without a readable start date have unknown tenure. They are scored, but not learnt from,
+    as they may have joined after ``on``.
     """
     day = _as_of(on)
-    employed = (F.col("StartDate") <= day) & (F.col("ExitDate").isNull() | (F.col("ExitDate") > day))
+    started = F.coalesce(F.col("StartDate") <= day, F.lit(until is None))
+    employed = started & (F.col("ExitDate").isNull() | (F.col("ExitDate") > day))
     left = F.lit(None) if until is None else F.coalesce(F.col("ExitDate") <= _as_of(until), F.lit(False))
     base = emp.where(employed).select(
         "EmpID",

@@ -90,3 +90,14 @@ def test_job_scores_every_active_employee(spark, data_root):
     active = jobs.headcount_by_status(spark, folder).where("EmployeeStatus = 'Active'").first()
     assert scored.count() == active.total
     assert scored.select("EmpID").distinct().count() == active.total
+
+
+def test_people_without_a_start_date_are_scored_but_not_learnt_from(spark):
+    emp, eng, trn = _made_up_staff(400)
+    emp += [(1000 + i, "Sales", "Active", "Full-Time", 3, "Fully Meets", "Zone A", None, None) for i in range(5)]
+    e, g, t = spark.createDataFrame(emp, EMP), spark.createDataFrame(eng, ENG), spark.createDataFrame(trn, TRN)
+    past = attrition_model.employee_features(e, g, t, "2024-01-01", "2025-01-01")
+    assert past.where("EmpID >= 1000").count() == 0
+    scored = attrition_model.score_active(attrition_model.fit_classifier(past), attrition_model.employee_features(e, g, t, "2025-01-01"))
+    found = scored.where("EmpID >= 1000").collect()
+    assert len(found) == 5 and all(0 <= r.attrition_probability <= 1 for r in found)
