@@ -190,7 +190,12 @@ def vocabulary(path: str) -> BytePairs:
 
 
 def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """``docs`` with a column ``ids``: the exact ids of each whole text (null text: none)."""
+    """``docs`` with a column ``ids``: the exact ids of each whole text (null text: none).
+
+    Repeated rows repeat and an empty table gives no rows. A table that already has such a column is refused.
+    """
+    if "ids" in map(str.lower, docs.columns):
+        raise ValueError("the documents already have a column 'ids'")
 
     @F.pandas_udf("array<int>")
     def ids(texts: pd.Series) -> pd.Series:

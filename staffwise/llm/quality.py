@@ -144,7 +144,8 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 5000, metadata: tu
     known = labels.where("doc_id is not null and label is not null").select(F.col("doc_id").cast("long"), F.col("label").cast("int"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_rows).collect()
     few = docs.sparkSession.createDataFrame(chosen, "doc_id long, label int")
-    rows = docs.join(F.broadcast(few), "doc_id").select("text", "label", *metadata)  # max_rows at most
+    # Columns of the documents that aren't used go first: one may be called ``label`` too.
+    rows = docs.select("doc_id", "text", *metadata).join(F.broadcast(few), "doc_id").select("text", "label", *metadata)  # max_rows at most
     table = rows.mapInArrow(described, "index array<int>, value array<float>, label int").toArrow()
     found = zip(table["index"], table["value"], table["label"].to_pylist(), strict=True)
     rows = [(i.values.to_numpy(), v.values.to_numpy().astype(float), y) for i, v, y in found]

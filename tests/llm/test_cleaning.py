@@ -136,7 +136,7 @@ def test_quality_is_learned_and_holds_on_unseen_texts(spark, table):
     rows = [(i, junk() if i % 4 == 0 else good()) for i in range(400)]
     docs = table([*rows, (1000, None), (1001, "")])
     labels = spark.createDataFrame([(i, int(i % 4 > 0)) for i in range(300)] + [(1, None), (5000, 1)], "doc_id long, label int")
-    model = train(docs, labels)
+    model = train(docs.selectExpr("*", "'other' as label"), labels)
     scores = {r.doc_id: r.score for r in quality_scores(docs, model).collect()}
     assert all((scores[i] >= 0.3) == (i % 4 > 0) for i in range(300, 400))
     assert 0 <= scores[1000] == scores[1001] <= 1

@@ -65,3 +65,9 @@ def test_stretches_lose_only_the_space_between_them():
 def test_empty_table(table):
     assert round_trip_digests(table([]), path("byte_bpe_50k.json")).count() == 0
     assert counting.token_counts(table([]), path("word_bpe_49k.json")).count() == 0
+
+
+def test_documents_that_already_have_ids_are_refused(table):
+    docs = table([(1, "a")]).selectExpr("*", "array(7) as IDs")
+    with pytest.raises(ValueError, match="ids"):
+        encode_texts(docs, "unused")
