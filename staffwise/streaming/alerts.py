@@ -2,62 +2,63 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from staffwise.functions.dates import parse_day_month_year
 from staffwise.plans.clean import engagement_columns
 from staffwise.streaming.files import BATCH_COLUMN, distinct_raw_rows, latest_snapshot, read_export_stream, run_to_end
 
-ALERT = "EmployeeID bigint, alert_date date, latest_score double, previous_score double, earlier_score double"
-#: Per employee: the days with answers, and the sum and number of the scores on each.
-STATE = "days array<date>, totals array<bigint>, counts array<bigint>"
+#: What each batch adds to an employee's days: the sum and number of the scores.
+DAYS = f"EmployeeID bigint, day date, total bigint, n bigint, {BATCH_COLUMN} bigint"
 
 
-def _alerts(key: tuple[int], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add new scores to an employee's days, then give all alerts that these days make.
+def drops(days: DataFrame) -> DataFrame:
+    """The alerts that survey days make: both the day's mean score and the one before it are a fall.
 
-    An employee without alerts gets one row without a date, which withdraws earlier ones.
+    A day may have several rows of ``total`` and ``n``, which are added up.
     """
-    days = {d: (t, n) for d, t, n in zip(*state.get, strict=True)} if state.exists else {}
-    for batch in batches:
-        for day, scores in batch.groupby("day")["EngagementScore"]:
-            total, count = days.get(day, (0, 0))
-            days[day] = (total + int(scores.sum()), count + len(scores))
-    order = sorted(days)
-    state.update((order, [days[d][0] for d in order], [days[d][1] for d in order]))
-    means = [days[d][0] / days[d][1] for d in order]
-    rows = [(key[0], d, c, b, a) for d, a, b, c in zip(order[2:], means, means[1:], means[2:], strict=False) if a > b > c]
-    yield pd.DataFrame(rows or [(key[0], None, None, None, None)], columns=[part.split()[0] for part in ALERT.split(", ")])
+    order = W.partitionBy("EmployeeID").orderBy("day")
+    # Dealt by employee once, for the sums as well as for the order of the days.
+    means = days.repartition("EmployeeID").groupBy("EmployeeID", "day").agg((F.sum("total") / F.sum("n")).alias("latest_score"))
+    scores = means.select(
+        "EmployeeID",
+        F.col("day").alias("alert_date"),
+        "latest_score",
+        F.lag("latest_score").over(order).alias("previous_score"),
+        F.lag("latest_score", 2).over(order).alias("earlier_score"),
+    )
+    return scores.where("latest_score < previous_score and previous_score < earlier_score")
 
 
 def engagement_drop_alerts(spark: SparkSession, landing: str, output: str, checkpoint: str, once: bool = True, files_per_batch: int | None = None):
     """Keep a table of alerts: days on which an employee's engagement has fallen twice in a row.
 
-    A late response counts on its own date, so it can raise alerts and withdraw them. Each batch writes
-    the alerts anew, those of employees without new responses as they were; a batch that is repeated after
-    a stop replaces itself. Returns the alerts, or with ``once`` off the running query.
+    A late response counts on its own date, so it can raise alerts and withdraw them. Each batch stores
+    what it adds to the days of its employees beside the output, in ``<output>_days``, and works out their
+    alerts from all their days; alerts of others stay as they were. A batch that is repeated after a stop
+    replaces itself. Returns the alerts, or with ``once`` off the running query.
     """
     rows = engagement_columns(distinct_raw_rows(read_export_stream(spark, landing, "engagement", files_per_batch)))
     scores = rows.select("EmployeeID", parse_day_month_year("SurveyDate").alias("day"), "EngagementScore")
     scores = scores.where("day is not null and EngagementScore is not null")
-    changes = scores.groupBy("EmployeeID").applyInPandasWithState(_alerts, ALERT, STATE, "update", GroupStateTimeout.NoTimeout)
+    folder = f"{output.rstrip('/')}_days"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        merged = batch.where("alert_date is not null")
+        added = batch.groupBy("EmployeeID", "day").agg(F.sum("EngagementScore").alias("total"), F.count("*").alias("n"))
+        added.write.mode("overwrite").parquet(f"{folder}/{BATCH_COLUMN}={batch_id}")
+        days = spark.read.schema(DAYS).parquet(folder).where(F.col(BATCH_COLUMN) <= batch_id)
         if batch_id:
+            touched = days.where(F.col(BATCH_COLUMN) == batch_id).select("EmployeeID").distinct()
             before = latest_snapshot(spark, output, before=batch_id)
-            merged = merged.unionByName(before.join(batch.select("EmployeeID").distinct(), "EmployeeID", "left_anti"))
+            merged = drops(days.join(touched, "EmployeeID", "left_semi")).unionByName(before.join(touched, "EmployeeID", "left_anti"))
+        else:
+            merged = drops(days)
         # A folder of its own also for no alerts at all, so that readers see the last ones withdrawn.
         merged.write.mode("overwrite").parquet(f"{output}/{BATCH_COLUMN}={batch_id}")
-        batch.unpersist()
 
-    query = changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merge)
+    query = scores.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(merge)
     query = (query.trigger(availableNow=True) if once else query).start()
     if not once:
         return query

@@ -45,3 +45,18 @@ def test_late_answers_raise_and_withdraw_alerts_and_a_restart_repeats_nothing(sp
     assert run() == [one]
     assert arrive("c", (2, "01-02-2024", 2), (2, "01-03-2024", 1), (1, "01-04-2024", 1)) == [one, (1, "2024-04-01", 1.0, 2.0, 4.0), (2, "2024-03-01", 1.0, 2.0, 3.0)]
     assert arrive("d", (1, "15-02-2024", 1), (2, "01-03-2024", 5)) == [(1, "2024-02-15", 1.0, 4.0, 5.0)]
+
+
+def test_alerts_follow_from_stored_days_and_a_repeated_batch_adds_nothing(spark, tmp_path):
+    landing, out, progress = (str(tmp_path / n) for n in ("landing", "out", "progress"))
+    months = [("01-01-2024", 5), ("01-02-2024", 4), ("01-02-2024", 2), ("01-03-2024", 1)]
+    for n, part in enumerate((months[:2], months[2:])):
+        spark.createDataFrame([(i, d, s, None, None) for i in range(500) for d, s in part], RAW).coalesce(1).write.parquet(f"{landing}/engagement-{n}.parquet")
+        alerts = engagement_drop_alerts(spark, landing, out, progress)
+    want = {(i, dt.date(2024, 3, 1), 1.0, 3.0, 5.0) for i in range(500)}
+    assert {tuple(r) for r in alerts.collect()} == want
+    assert sorted(map(tuple, spark.read.parquet(f"{out}_days").groupBy("batch_id").count().collect())) == [(0, 1000), (1, 1000)]
+    for name in ("1", ".1.crc"):  # as if the job had stopped before the last batch was committed
+        (tmp_path / "progress" / "commits" / name).unlink(missing_ok=True)
+    assert {tuple(r) for r in engagement_drop_alerts(spark, landing, out, progress).collect()} == want
+    assert spark.read.parquet(f"{out}_days").count() == 2000
