@@ -36,22 +36,22 @@ def time_to_exit_factors(employees: DataFrame, as_of: dt.date = dt.date(2025, 1,
     # A sign in front keeps missing values apart from all text, and before it.
     value = {c: F.coalesce(F.concat(F.lit(":"), F.col(c).cast("string")), F.lit("-")).alias(c) for c in DRIVERS}
     rows = served_days(employees, as_of).select("days", "gone", *value.values())
-    combined = rows.groupBy(*DRIVERS).agg(F.count("*").alias("n"), count_where(F.col("gone")).alias("left"))
-    pairs = F.array(*(F.struct(F.lit(c).alias("factor"), F.col(c).alias("value")) for c in DRIVERS))
-    table = combined.select(F.inline(pairs), "n", "left").groupBy("factor", "value").agg(F.sum("n").alias("employees"), F.sum("left").alias("leavers"))
-
-    fitted = rows
-    for factor in DRIVERS:
-        placed = table.where((F.col("factor") == factor) & (F.col("leavers") > 0)).select(F.col("value").alias(factor))
-        fitted = fitted.join(placed, factor, "left_semi")
-    fitted = fitted.persist()
+    rows = rows.persist()
     try:
-        ratios = _ratios(fitted)
+        combined = rows.groupBy(*DRIVERS).agg(F.count("*").alias("n"), count_where(F.col("gone")).alias("left"))
+        pairs = F.array(*(F.struct(F.lit(c).alias("factor"), F.col(c).alias("value")) for c in DRIVERS))
+        table = combined.select(F.inline(pairs), "n", "left").groupBy("factor", "value").agg(F.sum("n").alias("employees"), F.sum("left").alias("leavers"))
+        # One row per value, as in the model. Rows are picked by these lists and not by joins on the
+        # attributes, which would deal most of them to the task of the commonest value.
+        counts = [tuple(r) for r in table.collect()]
+        fitted = rows
+        for factor in DRIVERS:
+            fitted = fitted.where(F.col(factor).isin([v for f, v, _, left in counts if f == factor and left]))
+        ratios = {(factor, value): ratio for factor, value, ratio in _ratios(fitted)}
     finally:
-        fitted.unpersist()
-    ratios = employees.sparkSession.createDataFrame(ratios, "factor string, value string, time_ratio double")
-    text = F.when(F.col("value") != "-", F.substring("value", 2, 2**31 - 1))
-    return table.join(ratios, ["factor", "value"], "left").select("factor", text.alias("value"), "employees", "leavers", "time_ratio")
+        rows.unpersist()
+    result = [(f, None if v == "-" else v[1:], n, left, ratios.get((f, v))) for f, v, n, left in counts]
+    return employees.sparkSession.createDataFrame(result, "factor string, value string, employees bigint, leavers bigint, time_ratio double")
 
 
 def _ratios(rows: DataFrame) -> list[tuple[str, str, float]]:

@@ -221,3 +221,16 @@ def test_rank_from_bucket_offsets_matches_window(spark, descending, nulls_last):
         (F.rank().over(w_rank) - 1).alias("_before"),
     )
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_folding_a_common_value_leaves_rows_in_their_partitions(spark):
+    from staffwise.operators.cleaning import fold_by_frequency
+
+    rows = spark.range(0, 1000, 1, 4).selectExpr("if(id = 7, 'SALES', 'Sales') as dept")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        folded = fold_by_frequency(rows, "dept").selectExpr("dept", "spark_partition_id() as part").groupBy("dept", "part").count().collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sorted((r["dept"], r["count"]) for r in folded) == [("Sales", 250)] * 4
