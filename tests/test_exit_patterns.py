@@ -47,6 +47,13 @@ def test_patterns_equal_counting_every_combination(spark):
         assert pct == pytest.approx(100 * g / n) and lift == pytest.approx(g / n / rate)
 
 
+def test_combinations_are_counted_in_pieces_of_any_width(spark, monkeypatch):
+    monkeypatch.setattr(patterns, "BITS_AT_ONCE", 1)
+    people = spark.createDataFrame([(["a", "b"][: i % 3] + ["other"],) for i in range(3000)], "items array<string>")
+    counted = patterns.count_combinations(people, [("a", "b"), ("b",), ("a",)])
+    assert {r.place: r.employees for r in counted.collect()} == {0: 1000, 1: 1000, 2: 2000}
+
+
 def test_no_patterns_if_nobody_left(spark):
     emp = spark.createDataFrame([(1, "IT", None, None, None, None, None, "Active", None, None)], SCHEMA)
     assert patterns.attrition_patterns(emp, spark.createDataFrame([], "EmployeeID bigint, TrainingProgramName string")).count() == 0
