@@ -145,22 +145,25 @@ def apply_employee_export(spark: SparkSession, export: DataFrame, namespace: str
     """Bring the stored employee table up to date with a newer clean export; the changes made.
 
     New employees are added, those that differ in any column are overwritten and the rest stay.
-    The changes are kept as the table ``employee_changes``. It is written first and the employee
-    table is replaced in one step, so a job stopped midway leaves the old table and can run again.
+    The export meets the stored table once; the outcome is kept as the table ``employee_update``, from
+    which the changes (``employee_changes``) and the new employee table are written. That table is
+    replaced last and in one step, so a job stopped midway leaves the old one and can run again.
     """
     columns = export.columns
     stored = read_table(spark, namespace, "employees").select(columns)
     new = export.select("EmpID", F.struct(*columns).alias("new"))
     old = stored.select("EmpID", F.struct(*columns).alias("old"))
     both = new.join(old, "EmpID", "full")
-    changes = both.where(F.col("new").isNotNull() & ~F.col("new").eqNullSafe(F.col("old"))).select(
-        "EmpID",
-        F.when(F.col("old").isNull(), "added").otherwise("changed").alias("change"),
-        F.col("old.EmployeeStatus").alias("old_status"),
-        F.col("new.EmployeeStatus").alias("new_status"),
-        "new.ExitDate",
+    differs = F.col("new").isNotNull() & ~F.col("new").eqNullSafe(F.col("old"))
+    merged = both.select(
+        F.coalesce("new", "old").alias("row"),
+        F.when(differs, F.when(F.col("old").isNull(), "added").otherwise("changed")).alias("change"),
+        F.when(differs, F.col("old.EmployeeStatus")).alias("old_status"),
+    )
+    merged = _write(spark, merged, "employee_update", namespace)
+    changes = merged.where("change is not null").select(
+        "row.EmpID", "change", "old_status", F.col("row.EmployeeStatus").alias("new_status"), "row.ExitDate"
     )
     log = _write(spark, changes, "employee_changes", namespace)
-    updated = both.select(F.coalesce("new", "old").alias("row")).select("row.*")
-    replace_table(updated, namespace, "employees", layouts(spark)["employees"])
+    replace_table(merged.select("row.*"), namespace, "employees", layouts(spark)["employees"])
     return log

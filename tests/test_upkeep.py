@@ -82,3 +82,22 @@ def test_engagement_counts_answers_within_thirty_days_but_not_the_day_itself(spa
     )
     rows = {r[0]: tuple(r)[1:] for r in retention.engagement_after_training(trn, eng).collect()}
     assert rows == {"a": (2, 2, 1.0, 2, 4.0, 3.0), None: (1, 1, 5.0, 1, 2.0, -3.0), "b": (1, 0, None, 0, None, None)}
+
+
+def test_an_export_is_computed_once_for_the_changes_and_the_table(spark):
+    import uuid
+
+    from pyspark.sql import functions as F
+
+    from staffwise.plans.load import apply_employee_export
+    from staffwise.sources.tables import read_table, replace_table
+
+    schema = "EmpID bigint, EmployeeStatus string, DepartmentType string, CurrentEmployeeRating int, ExitDate date"
+    stored = spark.createDataFrame([(1, "Active", "IT", 3, None), (3, "Active", "IT", 4, None)], schema)
+    replace_table(stored, "hr_once", "employees")
+    # A status that is another one each time the export is computed, made up for the test.
+    status = F.udf(lambda: uuid.uuid4().hex).asNondeterministic()
+    export = spark.createDataFrame([(1, "", "IT", 3, None), (2, "", None, None, None)], schema).withColumn("EmployeeStatus", status())
+    log = {r.EmpID: (r.change, r.old_status, r.new_status) for r in apply_employee_export(spark, export, "hr_once").collect()}
+    now = {r.EmpID: r.EmployeeStatus for r in read_table(spark, "hr_once", "employees").collect()}
+    assert log == {1: ("changed", "Active", now[1]), 2: ("added", None, now[2])} and now[3] == "Active"
