@@ -234,3 +234,10 @@ def test_folding_a_common_value_leaves_rows_in_their_partitions(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert sorted((r["dept"], r["count"]) for r in folded) == [("Sales", 250)] * 4
+
+
+def test_only_month_names_are_months(spark):
+    names = ["jan", "Feb", "MAR", "apr", "May", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
+    texts = [f"7-{n}-24" for n in [*names, "anf", "bma", "xyz"]]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", parse_day_month_abbrev("t").alias("d"))
+    assert {r.t: r.d for r in rows.collect()} == dict(zip(texts, [dt.date(2024, m, 7) for m in range(1, 13)] + [None] * 3, strict=True))
