@@ -15,6 +15,7 @@ from staffwise.functions.dates import completed_years, parse_day_month_abbrev, p
 from staffwise.functions.rounding import cents, exact_mean, percent
 from staffwise.functions.vocabulary import count_where, is_attrited, is_successful
 from staffwise.operators.intervals import join_within_days
+from staffwise.sources.raw import parts_for
 
 DRIVERS = ("DepartmentType", "PayZone", "PerformanceScore", "EmployeeType", "GenderCode", "CurrentEmployeeRating")
 DIMENSIONS = ("DepartmentType", "EmployeeType", "GenderCode", "PayZone", "PerformanceScore", "EmployeeStatus")
@@ -83,30 +84,32 @@ def pay_to_performance(employees: DataFrame, payroll: DataFrame) -> DataFrame:
     )
 
 
-def rating_change_after_training(training: DataFrame, reviews: DataFrame) -> DataFrame:
+def rating_change_after_training(training: DataFrame, reviews: DataFrame, parts: int | None = None) -> DataFrame:
     """The rating before and after each session, from the nearest review days on either side.
 
     Sessions and reviews are reduced to one row per employee and day before they are put in
-    order, so an employee with very many sessions is no longer than the calendar.
+    order, so an employee with very many sessions is no longer than the calendar. Every step deals its
+    rows into ``parts``, by default as :func:`parts_for` has it, which bounds the memory of a task.
     """
-    rated = reviews.distinct().select(
+    parts = parts or parts_for(training, reviews)
+    rated = reviews.repartition(parts, *reviews.columns).distinct().select(
         F.col("employee_id").alias("EmployeeID"),
         parse_day_month_abbrev(F.trim("review_date"), year_digits=(2,)).alias("TrainingDate"),
         "rating",
     )
-    sessions = training.select("EmployeeID", "TrainingDate", F.lit(None).cast("bigint").alias("rating")).distinct()
-    days = rated.where("rating is not null").unionByName(sessions).where("TrainingDate is not null")
-    days = days.groupBy("EmployeeID", "TrainingDate").agg(F.avg("rating").alias("rating"))
-    earlier = W.partitionBy("EmployeeID").orderBy("TrainingDate").rowsBetween(W.unboundedPreceding, -1)
-    later = W.partitionBy("EmployeeID").orderBy(F.desc("TrainingDate")).rowsBetween(W.unboundedPreceding, -1)
-    near = days.select(
+    sessions = training.select("EmployeeID", "TrainingDate", F.lit(None).cast("bigint").alias("rating"))
+    # Sessions without a date may stay: they have no rating and find no partner in the join.
+    days = rated.where("rating is not null and TrainingDate is not null").unionByName(sessions)
+    days = days.repartition(parts, "EmployeeID", "TrainingDate").groupBy("EmployeeID", "TrainingDate").agg(F.avg("rating").alias("rating"))
+    order = "over (partition by EmployeeID order by TrainingDate)"
+    near = days.repartition(parts, "EmployeeID").select(
         "EmployeeID",
         "TrainingDate",
-        F.last("rating", ignorenulls=True).over(earlier).alias("rating_before"),
-        F.last("rating", ignorenulls=True).over(later).alias("rating_after"),
+        F.expr(f"lag(rating) ignore nulls {order}").alias("rating_before"),
+        F.expr(f"lead(rating) ignore nulls {order}").alias("rating_after"),
     )
     rows = training.select("EmployeeID", "TrainingDate", "TrainingProgramName", "TrainingOutcome")
-    rows = rows.join(near, ["EmployeeID", "TrainingDate"], "left")
+    rows = rows.repartition(parts, "EmployeeID", "TrainingDate").join(near, ["EmployeeID", "TrainingDate"], "left")
     return rows.withColumn("rating_change", F.col("rating_after") - F.col("rating_before"))
 
 

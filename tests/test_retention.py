@@ -5,7 +5,8 @@ import random
 
 import pytest
 
-from staffwise.plans import load, managers, quality, retention
+from staffwise.plans import clean, load, managers, quality, retention
+from staffwise.sources.raw import parts_for
 from staffwise.sources.tables import read_table, replace_table
 
 D = dt.date
@@ -64,6 +65,17 @@ def test_rating_change_takes_the_nearest_days_but_not_the_day_itself(spark):
     assert out == [(1, "a", 2.5, 4.0, 1.5), (1, "a", 2.5, 4.0, 1.5), (1, "b", 5.0, 4.0, -1.0), (1, "c", None, None, None), (2, "d", None, None, None)]
 
 
+def test_rating_change_uses_more_parts_for_more_rows(spark):
+    rows = spark.range(100_000)
+    assert [parts_for(rows, rows, rows=n) for n in (10_000, 100_000, 1_000_000)] == [21, 8, 8]  # the session's width is 8
+    assert parts_for(rows.limit(1)) == 1
+    trn = spark.sql("select id as EmployeeID, date'2020-05-05' as TrainingDate, 'a' as TrainingProgramName, 'Passed' as TrainingOutcome from range(50)")
+    reviews = spark.sql("select id as employee_id, '01-Jan-20' as review_date, 3L as rating from range(50)")
+    out = retention.rating_change_after_training(trn, reviews, parts=40)
+    assert out.rdd.getNumPartitions() == 40
+    assert {tuple(r)[4:] for r in out.collect()} == {(3.0, None, None)}
+
+
 def test_retention_curve_counts_staff_only_as_long_as_they_served(spark):
     rows = [
         (D(2020, 2, 29), D(2021, 2, 28), "Terminated"),  # one day short of a year
@@ -140,6 +152,14 @@ def test_applying_an_export_adds_changes_and_keeps_then_does_nothing(spark):
     assert load.apply_employee_export(spark, export, "apply_test").isEmpty()
 
 
+def test_repeated_rows_of_many_splits_are_dropped_in_more_parts(spark):
+    rows = spark.range(0, 600, 1, 6).selectExpr("id % 300 as employee_id", "cast(id % 300 as string) as survey_date")
+    found = clean.distinct_rows(rows, "engagement")
+    assert found.rdd.getNumPartitions() == 48  # the session's width is 8
+    assert sorted(r.employee_id for r in found.collect()) == list(range(300))
+    assert clean.distinct_rows(rows.coalesce(1), "engagement").count() == 300
+
+
 def test_csv_exports_keep_text_and_profile_filled_and_distinct_values(spark, tmp_path):
     (tmp_path / "employees.csv").write_text('﻿EmpID,Title,DepartmentType,StartDate\n1,"a, ""b""\nc",IT,01-Jan-20\n2,,it,\n', "utf-8")
     (tmp_path / "engagement.csv").write_text("Employee ID,Engagement Score\n", "utf-8")
