@@ -189,6 +189,26 @@ def test_write_clustered_and_save_tables(spark):
     assert read_table(spark, "layout_test", "people_copy").count() == 3
 
 
+def test_csv_exports_are_written_side_by_side(spark, tmp_path, monkeypatch):
+    from threading import Barrier
+
+    from staffwise.plans import load
+    from staffwise.sources import tables
+
+    for table, key in (("employees", "EmpID"), ("engagement", "Employee ID"), ("training", "Employee ID"), ("recruitment", "Applicant ID")):
+        (tmp_path / f"{table}.csv").write_text(f"{key}\n1\n")
+    together, write, names = Barrier(4, timeout=60), tables.replace_table, set()
+
+    def waiting(df, namespace, name, *more):
+        together.wait()  # breaks if one table has to be done before the next begins
+        names.add(name)
+        return write(df, namespace, name, *more)
+
+    monkeypatch.setattr(tables, "replace_table", waiting)
+    load.load_csv_exports(spark, str(tmp_path), "csv_together")
+    assert names == {"employees", "engagement", "training", "recruitment"}
+
+
 @pytest.mark.parametrize("descending, nulls_last", [(False, False), (True, True), (False, True)])
 def test_rank_from_bucket_offsets_matches_window(spark, descending, nulls_last):
     # Many distinct values plus two hot ones holding over half the rows, and NULLs,
