@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staffwise.sources.tables import Layout, read_table, replace_table, table_exists
+from staffwise.sources.tables import Layout, read_table, replace_table, save_tables, table_exists
 
 #: Columns that get codes, per clean table. The lookup of a column has its name.
 CATEGORIES = {
@@ -83,12 +83,10 @@ def normalise_tables(spark: SparkSession, tables: dict[str, DataFrame], namespac
     replace_table(codes, namespace, CODES, Layout(cluster_by=("lookup",)))
     codes = read_table(spark, namespace, CODES)
 
-    uses = []
-    for name, columns in CATEGORIES.items():
-        for column in columns:
-            spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{column} AS SELECT code, value FROM {namespace}.{CODES} WHERE lookup = '{column}'")
-        replace_table(encode(tables[name], columns, codes), namespace, f"{name}_coded")
-        uses.append(_entries(read_table(spark, namespace, f"{name}_coded"), columns, "code"))
+    for column in (c for columns in CATEGORIES.values() for c in columns):
+        spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{column} AS SELECT code, value FROM {namespace}.{CODES} WHERE lookup = '{column}'")
+    save_tables({f"{name}_coded": encode(tables[name], columns, codes) for name, columns in CATEGORIES.items()}, namespace)
+    uses = [_entries(read_table(spark, namespace, f"{name}_coded"), columns, "code") for name, columns in CATEGORIES.items()]
     found = reduce(DataFrame.unionByName, uses).join(codes, ["lookup", "code"], "left")
     missing = F.raise_error(F.concat(F.lit("no value for code "), F.col("code"), F.lit(" of "), F.col("lookup")))
     return found.select("lookup", F.when(F.col("value").isNull(), missing).otherwise(F.col("value")).alias("value"), "code", "uses")

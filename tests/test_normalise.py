@@ -1,10 +1,12 @@
 """Codes for category text: lookups that only grow, and tables that read back as they were. All rows are made up."""
 
 from collections import Counter
+from threading import Barrier
 
 from staffwise import jobs
 from staffwise.plans import load
 from staffwise.plans.normalise import CATEGORIES, decode, normalise_tables
+from staffwise.sources import tables
 from staffwise.sources.tables import read_table
 
 
@@ -33,6 +35,19 @@ def test_codes_stay_on_later_runs_and_new_values_get_unused_ones(spark):
     assert min(r.code for r in lookup) == 1
 
 
+def test_coded_tables_are_written_side_by_side(spark, monkeypatch):
+    together, write, names = Barrier(3, timeout=60), tables.replace_table, set()
+
+    def waiting(df, namespace, name, *more):
+        together.wait()  # breaks if one table has to be done before the next begins
+        names.add(name)
+        return write(df, namespace, name, *more)
+
+    monkeypatch.setattr(tables, "replace_table", waiting)
+    normalise_tables(spark, _tables(spark, ["Course"]), "codes_together")
+    assert names == {"employees_coded", "training_coded", "recruitment_coded"}
+
+
 def test_lookups_give_back_the_clean_tables(spark, data_root):
     source = f"{data_root}/odd"
     found = jobs.normalise_tables(spark, source)
