engagement_after_training: work out the sessions once

Symptom: engagement_after_training shuffled 637 MB for 0.05 GB of input and took 1600 CPU seconds a GB.
Evidence: The training table was read, made distinct and counted twice, because the inner join pushed filters into only one of its two uses; each survey answer was also copied three times for the join.
Fix: The join within days can keep all sessions, so both uses are the same and Spark reuses the first; answers are copied twice, into stretches of time twice as long.
Effect: at 1 GB of input CPU 1354 -> 680 s, shuffle 6.13 -> 3.79 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.52 GB, longest task 34 -> 15 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 6993 -> 3378 s, shuffle 37.53 -> 23.22 GB, spill 0.00 -> 0.00 GB, read 5.58 -> 3.09 GB, longest task 43 -> 25 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1336 -> 722 s, shuffle 5.93 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.50 GB, longest task 36 -> 14 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -6,21 +6,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def join_within_days(left: DataFrame, right: DataFrame, key: str, left_day: str, right_day: str, days: int) -> DataFrame:
+def join_within_days(
+    left: DataFrame, right: DataFrame, key: str, left_day: str, right_day: str, days: int, how: str = "inner"
+) -> DataFrame:
     """Pairs of rows with an equal ``key`` whose dates lie at most ``days`` apart.
 
-    Time is cut into stretches of that length, and rows join on key and stretch: each left row
-    stands in its own stretch, each right row in its own and both neighbours. So a key with many
-    rows is spread over time, and only rows that can match are compared. Rows without a key or a
-    date match nothing. The other columns of both sides must differ in name.
+    Time is cut into stretches of twice that length, and rows join on key and stretch: each left row
+    stands in its own stretch, each right row in the two that it can reach. So a key with many
+    rows is spread over time, and only rows near each other are compared. Rows without a key or a
+    date match nothing; with ``how="left"`` every left row stays. The other columns of both sides must differ in name.
     """
 
-    def stretch(day: str) -> Column:
-        return F.floor(F.unix_date(F.col(day)) / days)
+    def stretch(day: str, shift: int = 0) -> Column:
+        return F.floor((F.unix_date(F.col(day)) + shift) / (2 * days))
 
-    near = F.explode(F.array(*(stretch(right_day) + k for k in (-1, 0, 1))))
-    pairs = left.withColumn("_stretch", stretch(left_day)).join(right.withColumn("_stretch", near), [key, "_stretch"])
-    return pairs.where(F.abs(F.date_diff(right_day, left_day)) <= days).drop("_stretch")
+    first = stretch(right_day, -days)
+    others = right.withColumnRenamed(key, "_key").withColumn("_near", F.explode(F.array(first, first + 1)))
+    near = F.abs(F.date_diff(right_day, left_day)) <= days
+    same = (F.col(key) == F.col("_key")) & (F.col("_stretch") == F.col("_near"))
+    return left.withColumn("_stretch", stretch(left_day)).join(others, same & near, how).drop("_key", "_stretch", "_near")
 
 
 def valid_on(versions: DataFrame, day: Column) -> Column:

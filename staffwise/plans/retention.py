@@ -120,21 +120,23 @@ def engagement_after_training(training: DataFrame, engagement: DataFrame, days:
     multiplied, so an employee with very many sessions makes few pairs. The day itself is neither
     before nor after.
     """
-    held = training.where("TrainingDate is not null").groupBy("EmployeeID", "TrainingDate", "TrainingProgramName")
-    held = held.agg(F.count("*").alias("sessions"))
+    # The sessions are used twice: on their own and with the answers near them. Both times they are the same rows,
+    # those without a date or an employee included, so Spark works them out once.
+    held = training.groupBy("EmployeeID", "TrainingDate", "TrainingProgramName").agg(F.count("*").alias("sessions"))
     answers = engagement.where("EngagementScore is not null").groupBy("EmployeeID", parse_day_month_year("SurveyDate").alias("day"))
     answers = answers.agg(F.count("*").alias("n"), F.sum("EngagementScore").alias("score"))
-    pairs = join_within_days(held, answers.where("day is not null"), "EmployeeID", "TrainingDate", "day", days)
+    pairs = join_within_days(held, answers.where("day is not null"), "EmployeeID", "TrainingDate", "day", days, "left")
     sums = {}
     for side, there in (("before", F.col("day") < F.col("TrainingDate")), ("after", F.col("day") > F.col("TrainingDate"))):
         for name in ("n", "score"):
             sums[f"{name}_{side}"] = F.when(there, F.col(name) * F.col("sessions")).otherwise(0)
     zero = F.lit(0).cast("bigint")
-    rows = held.select("TrainingProgramName", "sessions", *(zero.alias(c) for c in sums)).unionByName(
+    dated = F.when(F.col("TrainingDate").isNotNull(), F.col("sessions")).otherwise(0)
+    rows = held.select("TrainingProgramName", dated.alias("sessions"), *(zero.alias(c) for c in sums)).unionByName(
         pairs.select("TrainingProgramName", zero.alias("sessions"), *(v.alias(c) for c, v in sums.items()))
     )
     totals = rows.groupBy("TrainingProgramName").agg(*(F.sum(c).alias(c) for c in ("sessions", *sums)))
-    return totals.select(
+    return totals.where("sessions > 0").select(
         "TrainingProgramName",
         "sessions",
         F.col("n_before").alias("responses_before"),

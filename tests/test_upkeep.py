@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from staffwise.operators.intervals import join_within_days
 from staffwise.plans import retention, upkeep
 from staffwise.sources.tables import read_table
 
@@ -84,6 +85,30 @@ def test_engagement_counts_answers_within_thirty_days_but_not_the_day_itself(spa
     assert rows == {"a": (2, 2, 1.0, 2, 4.0, 3.0), None: (1, 1, 5.0, 1, 2.0, -3.0), "b": (1, 0, None, 0, None, None)}
 
 
+def test_engagement_counts_sessions_without_employee_and_reads_the_sessions_once(spark):
+    # Repeated rows, and some without an employee, a date or a program.
+    held = [(1, D(2024, 3, 1), "a"), (1, D(2024, 3, 1), "a"), (None, D(2024, 3, 1), "a"), (None, None, "a"), (1, None, "a"), (2, None, "c"), (None, D(2024, 3, 1), None)]
+    trn = spark.createDataFrame(held, "EmployeeID bigint, TrainingDate date, TrainingProgramName string").repartition(2)
+    eng = spark.createDataFrame([(1, "02-03-2024", 4), (1, "02-03-2024", 4), (None, "02-03-2024", 1), (1, None, 1)], "EmployeeID bigint, SurveyDate string, EngagementScore int")
+    out = retention.engagement_after_training(trn, eng)
+    assert {tuple(r) for r in out.collect()} == {("a", 3, 0, None, 4, 4.0, None), (None, 1, 0, None, 0, None, None)}
+    assert retention.engagement_after_training(trn.limit(0), eng).isEmpty()
+    # Once run, the plan tells that the counted sessions were taken from the first time.
+    assert "ReusedExchange" in out._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("days", [1, 7, 30])
+def test_rows_within_days_meet_once_wherever_the_stretches_begin(spark, days):
+    numbers = range(-3 * days, 3 * days + 1)  # days around 1 January 1970, where the count of days changes its sign
+    dated = lambda name: spark.createDataFrame([(1, D(1970, 1, 1) + dt.timedelta(n)) for n in numbers] + [(1, None), (None, D(1970, 1, 1))], f"k int, {name} date")
+    pairs = sorted((a, b) for a in numbers for b in numbers if abs(a - b) <= days)
+    number = lambda day: (day - D(1970, 1, 1)).days
+    found = join_within_days(dated("a"), dated("b"), "k", "a", "b", days)
+    assert found.columns == ["k", "a", "b"] and sorted((number(r.a), number(r.b)) for r in found.collect()) == pairs
+    kept = join_within_days(dated("a"), dated("b"), "k", "a", "b", days, "left")
+    assert kept.count() == len(pairs) + 2 and kept.where("b is null").count() == 2
+
+
 def test_an_export_is_computed_once_for_the_changes_and_the_table(spark):
     import uuid
 
