@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 
 #: How the vocabulary's text is cut into pieces that never share a token.
 PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-#: White space with the word after it; no piece crosses from a word into white space.
-UNITS = re.compile(r"[\t-\r ]*[^\t-\r ]+|[\t-\r ]+")
+#: White space with the word after it, or the signs that follow a word. No piece crosses from letters or digits into
+#: white space or an ASCII sign, so a word is the same unit whatever sign follows it.
+UNITS = re.compile(r"[\t-\r ]*[^\W_]++(?=[\t-\r !-/:-@\[-`{-~]|\Z)|[\t-\r ]*[^\t-\r ]+|[\t-\r ]+")
 #: Distinct units, and distinct pairs of tokens, a worker remembers before it starts anew.
 REMEMBERED = 150_000
 
@@ -68,7 +69,7 @@ class BytePairs:
                 self.matches.add_word(content.decode("latin-1"), (len(content), token))
         self.matches.make_automaton()
         self.cut = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        self.unit_ids, self.piece_ids = Memo(self._unit), Memo(self._piece)
+        self.unit_ids = Memo(self._unit)
         self.unit_bytes = {str(i): self.token_bytes[i] for i in self.special.values()}
         self.agreed: dict[int, bool] = {}
 
@@ -139,7 +140,7 @@ class BytePairs:
         return ",".join(self.units(text))
 
     def units(self, text: str) -> list[str]:
-        """The ids of a whole text, joined by commas within each stretch between white space."""
+        """The ids of a whole text, joined by commas within each unit."""
         ids: list[str] = []
         for k, part in enumerate(self.cut.split(text) if self.cut else [text]):
             if k % 2:
@@ -160,16 +161,10 @@ class BytePairs:
             self.unit_bytes |= {str(i): self.token_bytes[i] for i in self.special.values()}
 
     def _unit(self, unit: str) -> str:
-        # Many units differ only in the signs after a word, so the pieces are remembered too.
-        if len(self.piece_ids) > REMEMBERED:
-            self.piece_ids.clear()
-        ids = ",".join(map(self.piece_ids.__getitem__, PIECES.findall(unit)))
+        ids = ",".join([str(i) for piece in PIECES.findall(unit) for i in self.encode_piece(piece.encode())])
         self.unit_bytes[ids] = b"".join(map(self.written_bytes.__getitem__, ids.split(",")))
         return ids
 
-    def _piece(self, piece: str) -> str:
-        return ",".join(map(str, self.encode_piece(piece.encode())))
-
 
 class Memo(dict):
     """Remembers what ``make`` gives for each key."""

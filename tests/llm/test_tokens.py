@@ -1,11 +1,12 @@
 import hashlib
+import itertools
 import os
 
 import pytest
 from tokenizers import Tokenizer
 
 from staffwise.llm import token_counts as counting
-from staffwise.llm.bpe import encode_texts, round_trip_digests, vocabulary
+from staffwise.llm.bpe import PIECES, UNITS, encode_texts, round_trip_digests, vocabulary
 
 ODD = [
     "a  b\n\n c<|endoftext|> x",
@@ -45,6 +46,18 @@ def test_ids_decode_to_the_text(table, texts):
         assert pairs.decode(row.ids) == (row.text or "")
 
 
+def test_a_word_is_one_unit_whatever_sign_follows():
+    assert UNITS.findall("word, word. (word)\nword") == ["word", ",", " word", ".", " (word)", "\nword"]
+
+
+def test_no_piece_crosses_units():
+    every = map("".join, itertools.product("asé7²_', \n\x1c\u0301日", repeat=4))
+    letters = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    signs = ("".join(f"{c},a{c}'s" for c in letters[k : k + 5000]) for k in range(0, len(letters), 5000))
+    for text in itertools.chain(every, signs):
+        assert [p for unit in UNITS.findall(text) for p in PIECES.findall(unit)] == PIECES.findall(text), ascii(text)
+
+
 def test_counts_equal_the_library(table, texts, monkeypatch):
     library = Tokenizer.from_file(path("word_bpe_49k.json"))
     found = {r.doc_id: r for r in counting.token_counts(table(texts), path("word_bpe_49k.json")).collect()}
